@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side that is ever shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so Spark plans a shuffled join (with adaptive skew splitting).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
