@@ -20,15 +20,16 @@ def earliest_copy(df: DataFrame, key: str = "uuid", order_by: str = "server_uplo
     Runs as one aggregation keyed by ``key`` with a map-side partial step
     (``min_by``), so repeated copies are merged before the shuffle. Only the
     requested ``columns`` travel through it, which keeps the scan pruned.
-    Copies tied on ``order_by`` are treated as identical. Rows with a NULL key
-    form one group, like any other key value.
+    Copies tied on ``order_by`` are broken by the smallest payload, so reruns
+    always keep the same copy. Rows with a NULL key form one group, like any
+    other key value.
     """
     cols = [c for c in (columns or df.columns) if c != key]
     if not cols:
         return df.select(key).distinct()
     payload = F.struct(*[F.col(c) for c in cols])
     # A NULL order value must never win; push it after every real value.
-    order = F.struct(F.col(order_by).isNull(), F.col(order_by))
+    order = F.struct(F.col(order_by).isNull(), F.col(order_by), payload)
     picked = (df.groupBy(key)
               .agg(F.min_by(payload, order).alias("_copy")))
     return picked.select(key, *[F.col("_copy")[c].alias(c) for c in cols])
