@@ -19,11 +19,17 @@ _BUCKET = "_bucket"
 
 
 def _time_bucket(ts: str, bucket: str) -> Column:
-    return F.date_trunc(bucket, F.col(ts))
+    """Calendar bucket index of a wall-clock time: days (or hours) since 1970-01-01.
 
-
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c.cast("timestamp"))
+    Built from the date and hour fields, so it does not depend on the session
+    time zone; it only has to grow with time.
+    """
+    days = F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")).cast("long")
+    if bucket == "day":
+        return days
+    if bucket == "hour":
+        return days * 24 + F.hour(F.col(ts))
+    raise ValueError(bucket)
 
 
 def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
@@ -51,7 +57,7 @@ def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
             .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last")))
     gap = F.lit(gap_seconds * 1_000_000)
     df = df.withColumn("_is_start", F.col("_prev").isNull()
-                       | ((_micros(F.col(ts)) - _micros(F.col("_prev"))) > gap))
+                       | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts)) > gap))
 
     # Session numbers and start times carried across buckets.
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -25,9 +25,18 @@ REFERRING_DOMAIN_KEY = "referring_domain"
 
 
 def seconds_between(later, earlier):
-    """``later - earlier`` in seconds with microsecond precision (timestamps without zone)."""
-    return ((F.unix_micros(F.col(later).cast("timestamp"))
-             - F.unix_micros(F.col(earlier).cast("timestamp"))) / 1_000_000).cast("double")
+    """``later - earlier`` in seconds with microsecond precision.
+
+    Computed on the wall-clock values themselves, so the session time zone (and
+    any daylight-saving change in it) never shifts the result.
+    """
+    return (F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / 1_000_000).cast("double")
+
+
+def week_start(ts):
+    """Monday on or before the date of ``ts`` (zone-free date arithmetic)."""
+    d = F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def date_spine(dates: DataFrame, column: str, out: str) -> DataFrame:
@@ -230,7 +239,7 @@ def new_vs_returning_users(raw: DataFrame) -> DataFrame:
 
 def retention_weekly(raw: DataFrame) -> DataFrame:
     weeks = (raw.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-             .select("user_id", F.to_date(F.date_trunc("week", "event_time")).alias("week"))
+             .select("user_id", week_start("event_time").alias("week"))
              .distinct())
     cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     active = weeks.join(cohort, "user_id").select(
