@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from eventlake.plans.bronze import REJECTED_VALUES, align_to_schema
 from eventlake.session import Lake
 from eventlake.sinks.tables import append_table, replace_table, table_exists
-from eventlake.sources.stage import parquet_footers, schema_report, stage_listing
+from eventlake.sources.stage import normalize_path, parquet_footers, schema_report, stage_listing
 from eventlake.sources.tables import FEEDS
 
 BATCH_COLUMN = "_load_batch"
@@ -33,11 +33,6 @@ LOADED_SCHEMA = "path string, batch string, rows_loaded bigint, loaded_at timest
 REJECTED_SCHEMA = "path string, batch string, reason string, rows bigint"
 
 
-def _same_path(c):
-    """One spelling per local file URI (``file:///x`` and ``file:/x`` are one file)."""
-    return F.regexp_replace(c, r"^file:///", "file:/")
-
-
 class FeedLoad:
     """Load state of one feed: its bronze table and its file logs."""
 
@@ -93,7 +88,7 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
     """Load new files of one feed into its bronze table; returns load counts."""
     load = FeedLoad(lake, feed)
     files = (stage_listing(spark, prefix, pattern).where(F.col("path").endswith(".parquet"))
-             .withColumn("path", _same_path(F.col("path"))))
+             .withColumn("path", normalize_path(F.col("path"))))
     ensure_bronze_table(spark, load, files)
     if not load.initialized(spark):
         return {"feed": feed, "rows_loaded": 0, "rows_rejected": 0}
@@ -119,7 +114,7 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
         for g in groups:
             raw = spark.read.parquet(*g.paths)
             parts.append(align_to_schema(raw, target)
-                         .withColumn(SOURCE_FILE, _same_path(F.input_file_name())))
+                         .withColumn(SOURCE_FILE, normalize_path(F.input_file_name())))
         batch_rows = parts[0]
         for p in parts[1:]:
             batch_rows = batch_rows.unionByName(p)
