@@ -97,3 +97,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or (lake_base(spark) + "/_spark_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlake`` importable by Python workers on every executor.
+
+    Steps that run Python inside tasks (footer reads, archive decoding, the
+    export download) import this package there. The package is zipped once per
+    driver process and handed to ``SparkContext.addPyFile``, which distributes
+    it with the job; a cluster that installs the package on its nodes loses
+    nothing by this.
+    """
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="eventlake-pyfiles-")) / "eventlake.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("eventlake") / path.relative_to(package))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(id(sc))
