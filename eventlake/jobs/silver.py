@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.plans import silver
 from eventlake.session import Lake
-from eventlake.sinks.tables import replace_table
+from eventlake.sinks.tables import replace_table, replace_tables
 from eventlake.sources.tables import event_list, raw_events
 
 # The thirteen silver tables, in build order, with the model building each one.
@@ -41,6 +41,15 @@ def build_model(spark: SparkSession, tables_dir: str, name: str,
     return replace_table(SILVER_MODELS[name](raw, lst), lake.path("silver", name))
 
 
+def build_all(spark: SparkSession, tables_dir: str, raw: DataFrame, lst: DataFrame,
+              layer: str) -> dict[str, DataFrame]:
+    """Build and store all thirteen silver tables from ``raw`` and ``lst``, writing
+    independent tables concurrently."""
+    lake = Lake(spark, tables_dir)
+    return replace_tables({name: (model(raw, lst), lake.path(layer, name))
+                           for name, model in SILVER_MODELS.items()})
+
+
 def define_views(spark: SparkSession, tables_dir: str, fact: DataFrame, dim_types: DataFrame) -> None:
     """Define the gold view and the user-property view.
 
@@ -119,10 +128,8 @@ def gold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all thirteen silver tables from bronze; one row count per table."""
     raw, lst = raw_events(spark, tables_dir), event_list(spark, tables_dir)
+    stored = build_all(spark, tables_dir, raw, lst, "silver")
     counts = []
-    stored = {}
-    for name in SILVER_MODELS:
-        stored[name] = build_model(spark, tables_dir, name, raw, lst)
     define_views(spark, tables_dir, stored["fact_events"], stored["dim_event_types"])
     for name, table in stored.items():
         counts.append(table.groupBy().count().select(F.lit(name).alias("table_name"),

@@ -51,3 +51,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                 or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
             return False
         raise
+
+
+def replace_tables(outputs: dict[str, tuple[DataFrame, str]], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables at once; returns the stored tables by name.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler overlap their stages instead of running them one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(replace_table, df, path) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
