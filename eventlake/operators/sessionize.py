@@ -106,3 +106,36 @@ def change_points(events: DataFrame, key: str, ts: str, tie: str, value: str,
     changes = changes.withColumn(
         "_next_change", F.lead(ts).over(Window.partitionBy(key).orderBy(F.col(ts), F.col(tie))))
     return changes.drop(_BUCKET, "_row", "_prev_in_bucket", "_prev_bucket")
+
+
+def next_in_order(events: DataFrame, keys: Sequence[str], ts: str, ties: Sequence[str],
+                  value: str, bucket: str = "hour") -> DataFrame:
+    """Add ``_next``: ``value`` of the following row of the same key, rows ordered
+    by ``(ts, *ties)``; NULL keys form their own group. ``_has_next`` tells a
+    last row apart from a following row whose value is NULL.
+
+    The window runs inside ``(key, time bucket)``; a bucket's last row takes the
+    first value of the key's next non-empty bucket from a per-bucket summary.
+    """
+    keys = list(keys)
+    kb = keys + [_BUCKET]
+    order = [F.col(ts), *[F.col(t) for t in ties]]
+    df = events.withColumn(_BUCKET, _time_bucket(ts, bucket))
+    w = Window.partitionBy(*kb).orderBy(*order)
+    firsts = (df.groupBy(*kb)
+              .agg(F.min_by(F.struct(F.col(value).alias("v")),
+                            F.struct(*[F.col(ts).isNotNull(), *order])).alias("_first")))
+    firsts = firsts.withColumn(
+        "_following", F.lead("_first").over(Window.partitionBy(*keys).orderBy(_BUCKET)))
+    summary = firsts.select(*[F.col(c).alias(f"_s_{c}") for c in kb], "_following")
+    df = (df.withColumn("_lead", F.lead(value).over(w))
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    cond = None
+    for c in kb:
+        term = df[c].eqNullSafe(summary[f"_s_{c}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(summary, cond, "left").drop(*[f"_s_{c}" for c in kb])
+    return (joined
+            .withColumn("_next", F.when(F.col("_last"), F.col("_following.v")).otherwise(F.col("_lead")))
+            .withColumn("_has_next", ~F.col("_last") | F.col("_following").isNotNull())
+            .drop(_BUCKET, "_lead", "_last", "_following"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.props import parse_doc, prop_kind, prop_string
 from eventlake.operators.dedup import dedup_events
 from eventlake.operators.rolling import active_counts, coverage_deltas
-from eventlake.operators.sessionize import change_points, sessionize_by_gap
+from eventlake.operators.sessionize import change_points, next_in_order, sessionize_by_gap
 from eventlake.operators.stats import exact_median
 from eventlake.plans.silver import PAGE_VIEWED
 
@@ -137,17 +137,19 @@ def clock_skew_by_device(raw: DataFrame, min_abs_seconds: float = 60.0) -> DataF
 
 
 def property_key_census(raw: DataFrame) -> DataFrame:
-    # Parse each distinct document once and weight it by how often it occurs.
-    docs = raw.groupBy("event_properties").agg(F.count("*").alias("_rows"))
-    parsed = docs.select("_rows", parse_doc("event_properties").alias("_doc")).where(
+    """Top-level keys of the event-property documents with row and JSON-null counts.
+
+    Each row's document is parsed where it is read and its keys are counted by
+    a keyed aggregation that collapses to one row per key in every task before
+    the shuffle, so the documents themselves are never shuffled.
+    """
+    parsed = raw.select(parse_doc("event_properties").alias("_doc")).where(
         F.schema_of_variant("_doc").startswith("OBJECT"))
     entries = parsed.select(
-        "_rows",
         F.explode(F.from_json(F.to_json("_doc"), "map<string,string>")).alias("prop_key", "_value"))
     return (entries.groupBy("prop_key")
-            .agg(F.sum("_rows").alias("row_count"),
-                 F.sum(F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(0)).alias(
-                     "null_values")))
+            .agg(F.count("*").alias("row_count"),
+                 F.count(F.when(F.col("_value").isNull(), 1)).alias("null_values")))
 
 
 def property_type_violations(raw: DataFrame) -> DataFrame:
@@ -171,10 +173,16 @@ def event_type_coverage(raw: DataFrame, event_list: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(raw: DataFrame) -> DataFrame:
-    # Exact repeats collapse map-side first; then one row per uuid.
-    versions = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
-    per_uuid = versions.groupBy("uuid").agg(
-        F.sum("_copies").alias("copies"), F.count("*").alias("versions"),
+    """Uuids delivered more than once: copies, distinct versions and upload span.
+
+    Versions are told apart by a 128-bit fingerprint of the whole row (field
+    names included, so NULLs in different columns differ), so the shuffle
+    carries the uuid, a digest and the upload time instead of every column.
+    """
+    fingerprint = F.md5(F.to_json(F.struct(*[F.col(c) for c in raw.columns])))
+    slim = raw.select("uuid", "server_upload_time", fingerprint.alias("_fp"))
+    per_uuid = slim.groupBy("uuid").agg(
+        F.count("*").alias("copies"), F.countDistinct("_fp").alias("versions"),
         F.min("server_upload_time").alias("first_upload"),
         F.max("server_upload_time").alias("last_upload"))
     return per_uuid.where(F.col("copies") >= 2)
@@ -360,13 +368,17 @@ def funnel_conversion(raw: DataFrame) -> DataFrame:
 
 
 def page_transitions(raw: DataFrame) -> DataFrame:
+    """Consecutive page-view pairs within sessions, counted per (from, to) path.
+
+    The following view of each view comes from a bucketed scan, so one very
+    long session is split by hour across tasks instead of sorted in one.
+    """
     ev = dedup_events(raw, ["uuid", "device_id", "session_id", "event_type", "event_time",
                             "event_id", "event_properties"])
     views = _page_views(ev).where(F.col("session_id") != -1).select(
         "uuid", "device_id", "session_id", "event_time", "event_id", page_path().alias("path"))
-    w = Window.partitionBy("device_id", "session_id").orderBy("event_time", "event_id", "uuid")
-    pairs = views.select(F.col("path").alias("from_path"),
-                         F.lead("path").over(w).alias("to_path"))
+    pairs = next_in_order(views, ["device_id", "session_id"], "event_time", ["event_id", "uuid"],
+                          "path").select(F.col("path").alias("from_path"), F.col("_next").alias("to_path"))
     return (pairs.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull())
             .groupBy("from_path", "to_path").agg(F.count("*").alias("transitions")))
 
