@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.session import checkpointed
+
 _BUCKET = "_bucket"
 
 
@@ -43,7 +45,7 @@ def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
     key or time must be removed by the caller.
     """
     keys = [key, _BUCKET]
-    df = events.withColumn(_BUCKET, _time_bucket(ts, bucket))
+    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
     in_bucket = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
 
     # Previous time: inside the bucket from the window, across the border from
@@ -56,8 +58,8 @@ def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
             .join(bucket_last, keys, "left")
             .withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last")))
     gap = F.lit(gap_seconds * 1_000_000)
-    df = df.withColumn("_is_start", F.col("_prev").isNull()
-                       | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts)) > gap))
+    df = checkpointed(df.withColumn("_is_start", F.col("_prev").isNull()
+                                    | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts)) > gap)))
 
     # Session numbers and start times carried across buckets.
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -88,7 +90,7 @@ def change_points(events: DataFrame, key: str, ts: str, tie: str, value: str,
     the ``ts`` of the key's following change point (NULL for the last).
     """
     keys = [key, _BUCKET]
-    df = events.withColumn(_BUCKET, _time_bucket(ts, bucket))
+    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
     in_bucket = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
     order = F.struct(F.col(ts), F.col(tie))
     bucket_last = (df.groupBy(*keys)
@@ -120,7 +122,7 @@ def next_in_order(events: DataFrame, keys: Sequence[str], ts: str, ties: Sequenc
     keys = list(keys)
     kb = keys + [_BUCKET]
     order = [F.col(ts), *[F.col(t) for t in ties]]
-    df = events.withColumn(_BUCKET, _time_bucket(ts, bucket))
+    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
     w = Window.partitionBy(*kb).orderBy(*order)
     firsts = (df.groupBy(*kb)
               .agg(F.min_by(F.struct(F.col(value).alias("v")),

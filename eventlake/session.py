@@ -126,3 +126,14 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, Path("eventlake") / path.relative_to(package))
     sc.addPyFile(str(target))
     _SHIPPED.add(id(sc))
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same intermediate result several times (a
+    window plus a summary joined back), so it is computed once, survives the
+    loss of an executor, and is read back instead of recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
