@@ -150,3 +150,7 @@ def session_dim_joinable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_events_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.gold_events_named(raw_events(spark, tables_dir), event_list(spark, tables_dir))
+
+
+def user_properties_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver.user_properties_distinct(raw_events(spark, tables_dir))

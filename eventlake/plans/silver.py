@@ -221,3 +221,9 @@ def gold_events_named(raw: DataFrame, event_list: DataFrame) -> DataFrame:
         hash_key("event_properties").alias("event_properties_id"),
         hash_key("user_properties").alias("user_properties_id"),
     )
+
+
+def user_properties_distinct(raw: DataFrame) -> DataFrame:
+    """As :func:`user_properties_flat`, once per distinct document text, so
+    ``up_id`` is unique and joins back to the fact without multiplying rows."""
+    return user_properties_flat(raw.select("user_properties").distinct())

@@ -9,6 +9,7 @@ SILVER_WITH_SQL = [
     "dim_device_family", "dim_device_type", "dim_os", "dim_device", "dim_city",
     "dim_country", "dim_region", "event_locations", "session_dim", "gold_events",
     "gold_events_named", "event_properties_distinct", "session_dim_joinable",
+    "user_properties_distinct",
 ]
 
 
