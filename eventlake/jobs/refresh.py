@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.stamps import wall_time
 from eventlake.operators.dedup import earliest_copy
 from eventlake.plans import refresh, reports, silver
 from eventlake.session import Lake, ensure_checkpoint_dir
@@ -39,7 +40,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 def _stand_in_fact(spark: SparkSession, tables_dir: str, cutoff: dt.datetime, name: str):
     lake = Lake(spark, tables_dir)
     raw, lst = raw_events(spark, tables_dir), event_list(spark, tables_dir)
-    early = raw.where(F.col("server_upload_time") < F.lit(cutoff).cast("timestamp_ntz"))
+    early = raw.where(F.col("server_upload_time") < wall_time(cutoff))
     target_path = lake.path("silver", name)
     target = replace_table(silver.fact_events(early, lst), target_path)
     source = silver.fact_events(raw, lst)
@@ -80,7 +81,7 @@ def dimension_refresh(spark: SparkSession, tables_dir: str,
     """Append unseen values to the five lookup dimensions; returns what was appended."""
     lake = Lake(spark, tables_dir)
     raw = raw_events(spark, tables_dir)
-    early = raw.where(F.col("server_upload_time") < F.lit(cutoff).cast("timestamp_ntz"))
+    early = raw.where(F.col("server_upload_time") < wall_time(cutoff))
     appended = []
     for dim in refresh.LOOKUP_DIMENSIONS:
         path = lake.path("silver", f"lookup_{dim}")
