@@ -179,7 +179,10 @@ def duplicate_event_report(raw: DataFrame) -> DataFrame:
     names included, so NULLs in different columns differ), so the shuffle
     carries the uuid, a digest and the upload time instead of every column.
     """
-    fingerprint = F.md5(F.to_json(F.struct(*[F.col(c) for c in raw.columns])))
+    # Timestamps keep their microseconds (the default JSON form stops at milliseconds).
+    fingerprint = F.md5(F.to_json(F.struct(*[F.col(c) for c in raw.columns]),
+                                  {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                                   "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}))
     slim = raw.select("uuid", "server_upload_time", fingerprint.alias("_fp"))
     per_uuid = slim.groupBy("uuid").agg(
         F.count("*").alias("copies"), F.countDistinct("_fp").alias("versions"),

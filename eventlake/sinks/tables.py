@@ -8,6 +8,7 @@ visible, and re-running a job replaces (or appends) whole outputs only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -21,7 +22,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if partition_by:
+        return df.sparkSession.read.parquet(path)
+    # The schema is known: skip inferring it from the files again.
+    stored = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in df.schema.fields])
+    return df.sparkSession.read.schema(stored).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -60,3 +60,15 @@ def test_hash_key_values_and_separation(spark):
     assert pairs[2] == 204523381727304169 and pairs[3] == 539613000970582889
     assert pairs[4] == 400596556115163089 and pairs[5] == 54521207681962245
     assert len(set(pairs)) == len(pairs)
+
+
+def test_duplicate_versions_differ_by_microseconds_and_null_position(spark):
+    # Made-up copies of one event: an exact repeat, a microsecond-later copy,
+    # and two copies whose single NULL sits in different columns.
+    from eventlake.plans.reports import duplicate_event_report
+    t = dt.datetime(2026, 8, 1, 1, 2, 3, 123456)
+    rows = [("u", t, "a", None), ("u", t, "a", None), ("u", t.replace(microsecond=123457), "a", None),
+            ("v", t, "x", None), ("v", t, None, "x")]
+    df = spark.createDataFrame(rows, "uuid string, server_upload_time timestamp_ntz, a string, b string")
+    got = {r.uuid: (r.copies, r.versions) for r in duplicate_event_report(df).collect()}
+    assert got == {"u": (3, 2), "v": (2, 2)}
