@@ -24,6 +24,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().cache()
     labels = e.select(F.col("l").alias("node")).distinct().withColumn("label", F.col("node"))
+    held = None
     for round_no in range(1, max_rounds + 1):
         right_labels = (e.join(labels.withColumnRenamed("node", "l"), "l")
                         .groupBy("r").agg(F.min("label").alias("label")))
@@ -37,11 +38,20 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
             new_labels = new_labels.checkpoint()
         else:
             new_labels = new_labels.cache()
-        changed = new_labels.where(F.col("_changed")).limit(1).count()
+        # A full count fills the whole cache before the previous round is released.
+        changed = new_labels.where(F.col("_changed")).count()
+        if held is not None:
+            held.unpersist()
+        held = new_labels
         labels = new_labels.select("node", "label")
         if changed == 0:
             break
     right_labels = (e.join(labels.withColumnRenamed("node", "l"), "l")
                     .groupBy("r").agg(F.min("label").alias("label"))
                     .withColumnRenamed("r", "node"))
+    right_labels = right_labels.checkpoint()
+    labels = labels.checkpoint()
+    if held is not None:
+        held.unpersist()
+    e.unpersist()
     return labels, right_labels
