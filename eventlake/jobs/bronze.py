@@ -160,10 +160,15 @@ FEED_COUNTS_SCHEMA = "feed string, rows_loaded bigint, rows_rejected bigint"
 
 def bronze_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all six vendor feeds; one row per feed with its bronze row count and
-    the rows or values reported as not loadable (over all loads so far)."""
+    the rows or values reported as not loadable (over all loads so far).
+
+    The feeds are independent, so their loads run as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     lake = Lake(spark, tables_dir)
-    out = []
-    for feed, table in FEEDS.items():
+
+    def load_and_count(feed: str, table: str) -> tuple:
         load_feed(spark, lake, feed, tables_dir, f"{table}.parquet")
         load = FeedLoad(lake, feed)
         rows = load.bronze(spark).count()
@@ -171,7 +176,11 @@ def bronze_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         if table_exists(spark, load.rejected_log):
             rejected = (spark.read.parquet(load.rejected_log)
                         .agg(F.sum(F.coalesce("rows", F.lit(1)))).first()[0]) or 0
-        out.append((feed, int(rows), int(rejected)))
+        return feed, int(rows), int(rejected)
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        futures = [pool.submit(load_and_count, feed, table) for feed, table in FEEDS.items()]
+        out = [f.result() for f in futures]
     return spark.createDataFrame(out, FEED_COUNTS_SCHEMA)
 
 

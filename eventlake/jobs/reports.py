@@ -138,3 +138,11 @@ def active_users_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 def identity_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.identity_stitching(raw_events(spark, tables_dir))
+
+
+def late_arrival_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_arrival_by_app(raw_events(spark, tables_dir))
+
+
+def funnel_conversion_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.funnel_conversion_by_platform(raw_events(spark, tables_dir))

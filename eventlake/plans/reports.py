@@ -485,3 +485,44 @@ def identity_stitching(raw: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("component", "_has_device").agg(F.count("*").alias("members"))
     return nodes.join(sizes, ["component", "_has_device"]).select(
         "node_kind", "node", "component", "members")
+
+
+def late_arrival_by_app(raw: DataFrame) -> DataFrame:
+    """Late arrivals per upload day and project: rows, rows more than a day late,
+    and the longest delay, since upload delays differ by SDK and app."""
+    lag = seconds_between("server_upload_time", "event_time")
+    return (raw.select("app_id", F.to_date("server_upload_time").alias("upload_date"), lag.alias("_lag"))
+            .groupBy("upload_date", "app_id")
+            .agg(F.count("*").alias("row_count"),
+                 F.count(F.when(F.col("_lag") > 86400, 1)).alias("late_rows"),
+                 F.max("_lag").alias("max_lag_seconds")))
+
+
+def funnel_conversion_by_platform(raw: DataFrame) -> DataFrame:
+    """The three-step in-session funnel per project and platform.
+
+    A session's platform is the least non-NULL platform of its events (NULL when
+    none); steps are those of :func:`funnel_conversion`.
+    """
+    ev = dedup_events(raw, ["device_id", "session_id", "app_id", "platform", "event_type", "event_time"])
+    ev = ev.where(F.col("device_id").isNotNull() & (F.col("session_id") != -1))
+    sess = ["device_id", "session_id"]
+    step1 = (ev.groupBy(*sess)
+             .agg(F.min("app_id").alias("app_id"), F.min("platform").alias("platform"),
+                  F.count(F.when(F.col("event_type") == PAGE_VIEWED, 1)).alias("_pv"),
+                  F.min(F.when(F.col("event_type") == PAGE_VIEWED, F.col("event_time"))).alias("t1"))
+             .where(F.col("_pv") > 0))
+    carts = ev.where(F.col("event_type") == ADD_TO_CART).select(*sess, F.col("event_time").alias("_t"))
+    step2 = (carts.join(step1.select(*sess, "t1"), sess).where(F.col("_t") >= F.col("t1"))
+             .groupBy(*sess).agg(F.min("_t").alias("t2")))
+    buys = ev.where(F.col("event_type") == PURCHASE).select(*sess, F.col("event_time").alias("_t"))
+    step3 = (buys.join(step2, sess).where(F.col("_t") >= F.col("t2")).select(*sess).distinct()
+             .withColumn("_s3", F.lit(True)))
+    flags = (step1.select(*sess, "app_id", "platform")
+             .join(step2.withColumn("_s2", F.lit(True)).select(*sess, "_s2"), sess, "left")
+             .join(step3, sess, "left"))
+    per = flags.groupBy("app_id", "platform").agg(
+        F.count("*").alias("s1"), F.count("_s2").alias("s2"), F.count("_s3").alias("s3"))
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"s{i}").alias("sessions")) for i in (1, 2, 3)])
+    return per.select("app_id", "platform", F.inline(steps)).select(
+        "app_id", "platform", F.col("step").cast("int"), F.col("sessions").cast("bigint"))

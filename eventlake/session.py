@@ -100,6 +100,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 _SHIPPED: set[int] = set()
+_SHIP_LOCK = __import__("threading").Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -116,16 +117,17 @@ def ship_package(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    package = Path(__file__).resolve().parent
-    target = Path(tempfile.mkdtemp(prefix="eventlake-pyfiles-")) / "eventlake.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in sorted(package.rglob("*")):
-            if path.is_file() and "__pycache__" not in path.parts:
-                zf.write(path, Path("eventlake") / path.relative_to(package))
-    sc.addPyFile(str(target))
-    _SHIPPED.add(id(sc))
+    with _SHIP_LOCK:
+        if id(sc) in _SHIPPED:
+            return
+        package = Path(__file__).resolve().parent
+        target = Path(tempfile.mkdtemp(prefix="eventlake-pyfiles-")) / "eventlake.zip"
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for path in sorted(package.rglob("*")):
+                if path.is_file() and "__pycache__" not in path.parts:
+                    zf.write(path, Path("eventlake") / path.relative_to(package))
+        sc.addPyFile(str(target))
+        _SHIPPED.add(id(sc))
 
 
 def checkpointed(df):
