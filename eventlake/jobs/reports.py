@@ -146,3 +146,7 @@ def late_arrival_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_conversion_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.funnel_conversion_by_platform(raw_events(spark, tables_dir))
+
+
+def property_value_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.property_value_types(raw_events(spark, tables_dir))

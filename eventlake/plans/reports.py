@@ -136,6 +136,14 @@ def clock_skew_by_device(raw: DataFrame, min_abs_seconds: float = 60.0) -> DataF
         "device_id", "events", "median_skew_seconds")
 
 
+def _property_entries(raw: DataFrame) -> DataFrame:
+    """``(prop_key, _value)`` for every top-level entry of every valid object
+    document, the value kept as a VARIANT (no re-serialization)."""
+    parsed = raw.select(parse_doc("event_properties").alias("_doc"))
+    entries = F.try_variant_get("_doc", "$", "map<string,variant>")
+    return parsed.select(F.explode(entries).alias("prop_key", "_value"))
+
+
 def property_key_census(raw: DataFrame) -> DataFrame:
     """Top-level keys of the event-property documents with row and JSON-null counts.
 
@@ -143,13 +151,29 @@ def property_key_census(raw: DataFrame) -> DataFrame:
     a keyed aggregation that collapses to one row per key in every task before
     the shuffle, so the documents themselves are never shuffled.
     """
-    parsed = raw.select(parse_doc("event_properties").alias("_doc")).where(
-        F.schema_of_variant("_doc").startswith("OBJECT"))
-    entries = parsed.select(
-        F.explode(F.from_json(F.to_json("_doc"), "map<string,string>")).alias("prop_key", "_value"))
-    return (entries.groupBy("prop_key")
+    return (_property_entries(raw).groupBy("prop_key")
             .agg(F.count("*").alias("row_count"),
-                 F.count(F.when(F.col("_value").isNull(), 1)).alias("null_values")))
+                 F.count(F.when(F.is_variant_null("_value"), 1)).alias("null_values")))
+
+
+def property_value_types(raw: DataFrame) -> DataFrame:
+    """Per top-level event-property key, the kinds of JSON values seen and how often:
+    'integer' (no fractional part), 'fraction', 'string', 'boolean', 'object',
+    'array' or 'null'. A drift monitor next to the key census."""
+    v = F.col("_value")
+    t = F.schema_of_variant(v)
+    as_double = F.try_variant_get(v, "$", "double")
+    numeric = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+    kind = (F.when(F.is_variant_null(v), F.lit("null"))
+            .when(numeric & (as_double == F.floor(as_double)), F.lit("integer"))
+            .when(numeric, F.lit("fraction"))
+            .when(t == "STRING", F.lit("string"))
+            .when(t == "BOOLEAN", F.lit("boolean"))
+            .when(t.startswith("OBJECT"), F.lit("object"))
+            .when(t.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lower(t)))
+    return (_property_entries(raw).groupBy("prop_key", kind.alias("value_kind"))
+            .agg(F.count("*").alias("row_count")))
 
 
 def property_type_violations(raw: DataFrame) -> DataFrame:

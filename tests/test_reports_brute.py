@@ -143,3 +143,44 @@ def test_sessionize_handles_bucket_borders_and_ties(spark):
     s2 = dt(2026, 8, 2, 1, 10, 0, 1).isoformat()
     assert got == {"a": (1, s1), "b": (1, s1), "c": (1, s1), "d": (2, s2), "e": (2, s2),
                    "f": (1, dt(2026, 8, 2).isoformat()), "g": (3, dt(2026, 8, 2, 5).isoformat())}
+
+
+class _Obj(list):
+    """A JSON object kept as its ordered (key, value) pairs."""
+
+
+def _kinds(docs):
+    out = Counter()
+    for (doc,) in docs:
+        if doc is None:
+            continue
+        try:
+            parsed = json.loads(doc, object_pairs_hook=_Obj)
+        except ValueError:
+            continue
+        if not isinstance(parsed, _Obj) or len({k for k, _ in parsed}) != len(parsed):
+            continue
+        for k, v in parsed:
+            if v is None:
+                kind = "null"
+            elif isinstance(v, bool):
+                kind = "boolean"
+            elif isinstance(v, (int, float)):
+                kind = "integer" if float(v).is_integer() else "fraction"
+            elif isinstance(v, str):
+                kind = "string"
+            elif isinstance(v, _Obj):
+                kind = "object"
+            else:
+                kind = "array"
+            out[(k, kind)] += 1
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_property_value_types_match_python_json(spark, dataset):
+    d = tables(dataset)
+    want = _kinds(_rows(d, "SELECT event_properties FROM export_events"))
+    got = Counter({(r.prop_key, r.value_kind): r.row_count
+                   for r in jobs.property_value_types(spark, d).collect()})
+    assert got == want
