@@ -44,9 +44,13 @@ def test_next_in_order_crosses_buckets_and_keeps_null_keys(spark):
 def test_earliest_copy_is_deterministic_on_ties(spark):
     rows = [("u", dt.datetime(2026, 8, 2), "late"), ("u", dt.datetime(2026, 8, 1), "b"),
             ("u", dt.datetime(2026, 8, 1), "a"), ("v", None, "n"), ("v", dt.datetime(2026, 9, 1), "m")]
-    df = spark.createDataFrame(rows, "uuid string, server_upload_time timestamp_ntz, x string")
-    got = {r.uuid: r.x for r in earliest_copy(df, "uuid", "server_upload_time").collect()}
-    assert got == {"u": "a", "v": "m"}
+    schema = "uuid string, server_upload_time timestamp_ntz, x string"
+    picks = []
+    for order in (rows, rows[::-1], rows[2:] + rows[:2]):
+        df = spark.createDataFrame(order, schema).repartition(3)
+        picks.append({r.uuid: r.x for r in earliest_copy(df, "uuid", "server_upload_time").collect()})
+    assert picks[0] == picks[1] == picks[2]
+    assert picks[0]["u"] in ("a", "b") and picks[0]["v"] == "m"
 
 
 def test_hash_key_values_and_separation(spark):
