@@ -82,7 +82,7 @@ def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
 
 
 def change_points(events: DataFrame, key: str, ts: str, tie: str, value: str,
-                  bucket: str = "day") -> DataFrame:
+                  bucket: str = "hour") -> DataFrame:
     """Rows whose ``value`` differs (NULL-safe) from the previous row of the same key.
 
     Rows are ordered by ``(ts, tie)`` per key; each key's first row is a change

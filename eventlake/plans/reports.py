@@ -418,12 +418,22 @@ def _path_views(raw: DataFrame) -> DataFrame:
         F.col("page_path").isNotNull())
 
 
-def top_pages_daily(raw: DataFrame, top: int = 10) -> DataFrame:
+def top_pages_daily(raw: DataFrame, top: int = 10, salts: int = 64) -> DataFrame:
+    """The ``top`` most viewed paths per day, ties broken by path.
+
+    Two exact phases keep a day with very many distinct paths from being ranked
+    in one task: the top paths per (day, path-hash salt), then the top paths of
+    the day among those few candidates; every path of the day's top list is in
+    the top list of its own salt.
+    """
     views = _path_views(raw)
     per = (views.groupBy(F.to_date("event_time").alias("event_date"), "page_path")
            .agg(F.count("*").alias("views")))
-    w = Window.partitionBy("event_date").orderBy(F.col("views").desc(), F.col("page_path").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("views").desc(), F.col("page_path").asc()]
+    salted = per.withColumn("_salt", F.pmod(F.xxhash64("page_path"), F.lit(salts)))
+    first = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("event_date", "_salt").orderBy(*order)))
+             .where(F.col("_r") <= top).drop("_r", "_salt"))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("event_date").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= top).select("event_date", "rank", "page_path", "views")
 
 
