@@ -76,3 +76,27 @@ def test_duplicate_versions_differ_by_microseconds_and_null_position(spark):
     df = spark.createDataFrame(rows, "uuid string, server_upload_time timestamp_ntz, a string, b string")
     got = {r.uuid: (r.copies, r.versions) for r in duplicate_event_report(df).collect()}
     assert got == {"u": (3, 2), "v": (2, 2)}
+
+
+def test_top_pages_two_phase_equals_plain_ranking(spark):
+    # Made-up page views: 40 paths with tied counts over two days.
+    import json
+    from collections import Counter
+    from eventlake.plans.reports import top_pages_daily
+    rows, n = [], 0
+    for day in (1, 2):
+        for p in range(40):
+            for _ in range((p * 7 + day) % 6 + 1):
+                n += 1
+                doc = json.dumps({"[Tracker] Page Path": f"/p{p:02d}"})
+                rows.append((f"e{n}", "[Tracker] Page Viewed", dt.datetime(2026, 8, day, 12), dt.datetime(2026, 8, day, 13), doc))
+    raw = spark.createDataFrame(rows, "uuid string, event_type string, event_time timestamp_ntz, "
+                                      "server_upload_time timestamp_ntz, event_properties string")
+    got = [(r.event_date.day, r.rank, r.page_path, r.views)
+           for r in top_pages_daily(raw, top=10, salts=3).orderBy("event_date", "rank").collect()]
+    want = []
+    for day in (1, 2):
+        c = Counter(json.loads(d)["[Tracker] Page Path"] for _, _, t, _, d in rows if t.day == day)
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want += [(day, i + 1, p, v) for i, (p, v) in enumerate(ranked)]
+    assert got == want
