@@ -119,9 +119,10 @@ def session_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact and event-type dimension, define the gold view and serve it."""
     raw, lst = raw_events(spark, tables_dir), event_list(spark, tables_dir)
-    fact = build_model(spark, tables_dir, "fact_events", raw, lst)
-    dim = build_model(spark, tables_dir, "dim_event_types", raw, lst)
-    define_views(spark, tables_dir, fact, dim)
+    lake = Lake(spark, tables_dir)
+    stored = replace_tables({name: (SILVER_MODELS[name](raw, lst), lake.path("silver", name))
+                             for name in ("fact_events", "dim_event_types")})
+    define_views(spark, tables_dir, stored["fact_events"], stored["dim_event_types"])
     return spark.table("gold_events")
 
 
