@@ -78,10 +78,3 @@ def prop_kind(doc, key: str) -> Column:
             .when(numeric, F.lit("fraction"))
             .when(t == "STRING", F.lit("string"))
             .otherwise(F.lit("other")))
-
-
-def top_level_keys(doc) -> Column:
-    """Array of the top-level keys of an object VARIANT (NULL for non-objects)."""
-    d = _col(doc)
-    return F.when(F.schema_of_variant(d).startswith("OBJECT"),
-                  F.json_object_keys(F.to_json(d)))

@@ -37,16 +37,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table at ``path``, or an empty frame of ``schema`` if none exists yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # only a missing table is expected here
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
