@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from eventlake.plans.bronze import REJECTED_VALUES, align_to_schema
 from eventlake.session import Lake
-from eventlake.sinks.tables import append_table, replace_table, table_exists
+from eventlake.sinks.tables import replace_table, table_exists
 from eventlake.sources.stage import normalize_path, parquet_footers, schema_report, stage_listing
 from eventlake.sources.tables import FEEDS
 
@@ -83,9 +83,22 @@ def ensure_bronze_table(spark: SparkSession, load: FeedLoad, files: DataFrame) -
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(load.schema_table)
 
 
+def _write_log(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
+    """Store a load's log rows under its batch, replacing an earlier attempt of it."""
+    if rows:
+        (spark.createDataFrame(rows, schema).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
               pattern: str = "*.parquet") -> dict:
-    """Load new files of one feed into its bronze table; returns load counts."""
+    """Load new files of one feed into its bronze table; returns load counts.
+
+    Every output of a load (bronze rows, rejected-file log, loaded-file log) is
+    stored under the load's batch id, derived from its set of new files, and
+    written with dynamic partition overwrite; a load that stops midway is
+    redone whole by the next run, and recorded files are never loaded again.
+    """
     load = FeedLoad(lake, feed)
     files = (stage_listing(spark, prefix, pattern).where(F.col("path").endswith(".parquet"))
              .withColumn("path", normalize_path(F.col("path"))))
@@ -99,20 +112,23 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
     if files.limit(1).count() == 0:
         return {"feed": feed, "rows_loaded": 0, "rows_rejected": 0}
     footers = parquet_footers(files).cache()
-    readable = footers.where(F.col("error").isNull())
     # File paths grouped by layout: metadata only, a handful of layouts.
-    groups = (readable.groupBy("schema_json")
-              .agg(F.sort_array(F.collect_list("path")).alias("paths"),
-                   F.sum("num_rows").alias("rows"))
+    groups = (footers.where(F.col("error").isNull()).groupBy("schema_json")
+              .agg(F.sort_array(F.collect_list("path")).alias("paths"))
               .collect())
-    paths = sorted(p for g in groups for p in g.paths)
-    batch = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()[:16] if paths else None
+    unreadable = {r.path: r.error for r in footers.where(F.col("error").isNotNull()).collect()}
+    expected = {r.path: r.num_rows for r in footers.where(F.col("error").isNull())
+                .select("path", "num_rows").collect()}
+    footers.unpersist()
+    batch = hashlib.sha1("\n".join(sorted([*expected, *unreadable])).encode("utf-8")).hexdigest()[:16]
 
-    rejected_rows = 0
-    if paths:
+    loaded_rows: dict[str, int] = {}
+    rejected_values: dict[str, int] = {}
+    if groups:
         parts = []
         for g in groups:
-            raw = spark.read.parquet(*g.paths)
+            # A file whose data pages cannot be read is skipped here and reported below.
+            raw = spark.read.option("ignoreCorruptFiles", "true").parquet(*g.paths)
             parts.append(align_to_schema(raw, target)
                          .withColumn(SOURCE_FILE, normalize_path(F.input_file_name())))
         batch_rows = parts[0]
@@ -122,30 +138,25 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN)
          .parquet(load.table))
         # Per-file accounting from the stored batch: two narrow columns only.
-        per_file = (load.stored(spark).where(F.col(BATCH_COLUMN) == batch)
-                    .groupBy(SOURCE_FILE)
-                    .agg(F.count("*").alias("rows"), F.sum(REJECTED_VALUES).alias("rejected_values"))
-                    .collect())
-        now = dt.datetime.now(dt.timezone.utc)
-        loaded = [(r[SOURCE_FILE], batch, int(r["rows"]), now) for r in per_file]
-        rejected_rows = sum(int(r["rejected_values"] or 0) for r in per_file)
-        value_rejects = [(r[SOURCE_FILE], batch, "values_not_convertible", int(r["rejected_values"]))
-                         for r in per_file if r["rejected_values"]]
-    else:
-        loaded, value_rejects = [], []
-    unreadable = [(r.path, batch or "", f"unreadable: {r.error}", None)
-                  for r in footers.where(F.col("error").isNotNull()).collect()]
-    if unreadable or value_rejects:
-        append_table(spark.createDataFrame(unreadable + value_rejects, REJECTED_SCHEMA),
-                     load.rejected_log)
-    # Unreadable files are reported once and then treated as processed.
+        for r in (load.stored(spark).where(F.col(BATCH_COLUMN) == batch)
+                  .groupBy(SOURCE_FILE)
+                  .agg(F.count("*").alias("rows"), F.sum(REJECTED_VALUES).alias("bad"))
+                  .collect()):
+            loaded_rows[r[SOURCE_FILE]] = int(r["rows"])
+            rejected_values[r[SOURCE_FILE]] = int(r["bad"] or 0)
+
+    rejects = [(path, batch, f"unreadable: {error}", None) for path, error in unreadable.items()]
+    rejects += [(path, batch, "values_not_convertible", n) for path, n in rejected_values.items() if n]
+    short = {path: n - loaded_rows.get(path, 0) for path, n in expected.items()
+             if loaded_rows.get(path, 0) < (n or 0)}
+    rejects += [(path, batch, "rows_not_readable", n) for path, n in short.items()]
+    _write_log(spark, rejects, REJECTED_SCHEMA, load.rejected_log)
+    # Every new file is recorded, unreadable ones with no rows, so none is retried forever.
     now = dt.datetime.now(dt.timezone.utc)
-    loaded = loaded + [(r[0], batch or "", 0, now) for r in unreadable]
-    if loaded:
-        append_table(spark.createDataFrame(loaded, LOADED_SCHEMA), load.loaded_log)
-    footers.unpersist()
-    return {"feed": feed, "rows_loaded": sum(r[2] for r in loaded),
-            "rows_rejected": rejected_rows + len(unreadable)}
+    loaded = [(path, batch, loaded_rows.get(path, 0), now) for path in [*expected, *unreadable]]
+    _write_log(spark, loaded, LOADED_SCHEMA, load.loaded_log)
+    return {"feed": feed, "rows_loaded": sum(loaded_rows.values()),
+            "rows_rejected": sum(rejected_values.values()) + len(unreadable) + sum(short.values())}
 
 
 def bronze_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,3 +91,29 @@ def test_stage_listing_sizes(spark):
     on_disk = {f: os.path.getsize(os.path.join(d, f)) for f in os.listdir(d)
                if not f.startswith((".", "_")) and os.path.getsize(os.path.join(d, f)) > 0}
     assert listed == on_disk
+
+
+def test_file_with_damaged_pages_is_reported_not_fatal(spark, scratch):
+    # Made-up stage: one good file and one whose compressed data pages are damaged
+    # while its footer still reads.
+    stage = os.path.join(scratch, "stage")
+    os.makedirs(stage)
+    good = pa.table({"id": pa.array(range(100), pa.int64()), "name": [f"n{i}" for i in range(100)]})
+    pq.write_table(good, os.path.join(stage, "a.parquet"), compression="snappy")
+    bad_path = os.path.join(stage, "b.parquet")
+    pq.write_table(good, bad_path, compression="snappy")
+    data = bytearray(open(bad_path, "rb").read())
+    footer_len = int.from_bytes(data[-8:-4], "little")
+    for i in range(8, len(data) - footer_len - 8):
+        data[i] = 0xFF
+    with open(bad_path, "wb") as fh:
+        fh.write(bytes(data))
+    pq.read_metadata(bad_path)  # the footer is intact
+    lake = Lake(spark, stage, root=os.path.join(scratch, "lake"))
+    result = jobs.load_feed(spark, lake, "things", stage)
+    load = jobs.FeedLoad(lake, "things")
+    assert load.bronze(spark).count() == 100
+    reasons = {os.path.basename(r.path): r.reason for r in spark.read.parquet(load.rejected_log).collect()}
+    assert reasons == {"b.parquet": "rows_not_readable"}
+    assert result["rows_rejected"] == 100
+    assert jobs.load_feed(spark, lake, "things", stage)["rows_loaded"] == 0
