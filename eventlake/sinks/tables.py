@@ -48,7 +48,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_tables(outputs: dict[str, tuple[DataFrame, str]], max_parallel: int = 4) -> dict[str, DataFrame]:
+def replace_tables(outputs: dict[str, tuple[DataFrame, str]], max_parallel: int = 8) -> dict[str, DataFrame]:
     """Write several independent tables at once; returns the stored tables by name.
 
     Each write is its own Spark job; submitting them from a few threads lets
