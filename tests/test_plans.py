@@ -61,3 +61,12 @@ def test_reports_have_no_python_nodes(feeds, report):
     raw, _ = feeds
     plan = plan_text(getattr(reports, report)(raw))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_sessionization_windows_are_bucketed(feeds):
+    raw, _ = feeds
+    plan = plan_text(reports.sessionize_by_gap_events(raw))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(device_id" in line]
+    assert windows, plan
+    ordered = [line for line in windows if "event_time" in line]
+    assert ordered and all("_bucket" in line for line in ordered)
