@@ -100,3 +100,10 @@ def test_top_pages_two_phase_equals_plain_ranking(spark):
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         want += [(day, i + 1, p, v) for i, (p, v) in enumerate(ranked)]
     assert got == want
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from eventlake.operators.joins import broadcast_if_bounded
+    small = spark.range(5)
+    assert broadcast_if_bounded(small, max_rows=10) is not small   # hinted copy
+    assert broadcast_if_bounded(small, max_rows=2) is small        # left to the planner
