@@ -156,3 +156,7 @@ def device_sessions_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap sessions per device as one row each (start, end, events): the batch
     rebuild of the live device sessions, for checking or replacing them."""
     return reports.sessions_from_gap(raw_events(spark, tables_dir))
+
+
+def property_key_census_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.property_key_census_by_day(raw_events(spark, tables_dir))

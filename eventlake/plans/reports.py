@@ -156,6 +156,18 @@ def property_key_census(raw: DataFrame) -> DataFrame:
                  F.count(F.when(F.is_variant_null("_value"), 1)).alias("null_values")))
 
 
+def property_key_census_by_day(raw: DataFrame) -> DataFrame:
+    """The key census per event date (NULL date for events without a time), to
+    see when producers start or stop sending a key."""
+    parsed = raw.select(F.to_date("event_time").alias("event_date"),
+                        parse_doc("event_properties").alias("_doc"))
+    entries = parsed.select("event_date", F.explode(
+        F.try_variant_get("_doc", "$", "map<string,variant>")).alias("prop_key", "_value"))
+    return (entries.groupBy("event_date", "prop_key")
+            .agg(F.count("*").alias("row_count"),
+                 F.count(F.when(F.is_variant_null("_value"), 1)).alias("null_values")))
+
+
 def property_value_types(raw: DataFrame) -> DataFrame:
     """Per top-level event-property key, the kinds of JSON values seen and how often:
     'integer' (no fractional part), 'fraction', 'string', 'boolean', 'object',

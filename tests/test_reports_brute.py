@@ -184,3 +184,13 @@ def test_property_value_types_match_python_json(spark, dataset):
     got = Counter({(r.prop_key, r.value_kind): r.row_count
                    for r in jobs.property_value_types(spark, d).collect()})
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_key_census_by_day_sums_to_census(spark, dataset):
+    d = tables(dataset)
+    by_day = Counter()
+    for r in jobs.property_key_census_by_day(spark, d).collect():
+        by_day[r.prop_key] += r.row_count
+    want = _census(_rows(d, "SELECT event_properties FROM export_events"))
+    assert dict(by_day) == {k: v[0] for k, v in want.items()}
