@@ -1,57 +1,52 @@
-"""Connected components of a bipartite graph by iterated min-label propagation."""
+"""Connected components of a graph given as a table of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import ensure_checkpoint_dir
+from eventlake.session import checkpointed
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Label every node with the least ``left`` value of its component.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Every linked node with the least node of its component: (node, component).
+
+    Alternates two steps until nothing changes: each node's larger neighbours
+    are linked to its least neighbour, then each node and its smaller neighbours
+    are. Chains halve with every round, so the number of rounds grows with the
+    logarithm of the longest one. Node values need an order; NULL ends are
+    ignored, and a node linked only to itself isn't returned.
+    """
+    edges = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+             .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") != F.col("v")))
+             .distinct())
+    edges, before = checkpointed(edges), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        edges = (both.where(F.col("v") > F.col("u")).join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (edges.join(least, "u").select("m", F.explode(F.array("u", "v")).alias("u"))
+                 .where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct())
+        edges = checkpointed(edges)
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        before = state
 
-    ``edges`` holds ``(left, right)`` pairs (non-NULL). Each round gives every
-    right node the least label of its left neighbours, then every left node the
-    least label of its right neighbours (and its own). The loop stops when no
-    label changes; the number of rounds grows with the component diameter,
-    not with the data size. Labels are checkpointed every few rounds to keep
-    the lineage short, in the folder the session names for checkpoints.
 
-    Returns ``(left_labels, right_labels)`` with columns ``(node, label)``.
+def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Label every node with the least ``left`` value of its component.
+
+    ``links`` holds pairs of two kinds of nodes, both text. Returns
+    ``(left_labels, right_labels)`` with columns ``(node, label)``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().cache()
-    labels = e.select(F.col("l").alias("node")).distinct().withColumn("label", F.col("node"))
-    held = None
-    for round_no in range(1, max_rounds + 1):
-        right_labels = (e.join(labels.withColumnRenamed("node", "l"), "l")
-                        .groupBy("r").agg(F.min("label").alias("label")))
-        pushed = (e.join(right_labels, "r")
-                  .groupBy("l").agg(F.min("label").alias("pushed")))
-        new_labels = (labels.withColumnRenamed("node", "l").join(pushed, "l", "left")
-                      .select(F.col("l").alias("node"),
-                              F.least("label", F.coalesce("pushed", "label")).alias("label"),
-                              (F.col("pushed") < F.col("label")).alias("_changed")))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        # A full count fills the whole cache before the previous round is released.
-        changed = new_labels.where(F.col("_changed")).count()
-        if held is not None:
-            held.unpersist()
-        held = new_labels
-        labels = new_labels.select("node", "label")
-        if changed == 0:
-            break
-    right_labels = (e.join(labels.withColumnRenamed("node", "l"), "l")
-                    .groupBy("r").agg(F.min("label").alias("label"))
-                    .withColumnRenamed("r", "node"))
-    right_labels = right_labels.checkpoint()
-    labels = labels.checkpoint()
-    if held is not None:
-        held.unpersist()
-    e.unpersist()
-    return labels, right_labels
+    # The mark in front keeps equal values of the two kinds apart and sorts left nodes first.
+    found = checkpointed(connected_components(
+        links.select(F.concat(F.lit("0"), left).alias("l"), F.concat(F.lit("1"), right).alias("r")), "l", "r"))
+    labels = [found.where(F.col("node").startswith(mark))
+              .select(F.substring("node", 2, 2**31 - 1).alias("node"),
+                      F.substring("component", 2, 2**31 - 1).alias("label")) for mark in "01"]
+    return labels[0], labels[1]
