@@ -120,7 +120,7 @@ def known_sentences() -> dict[str, str]:
 def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences in ``text``, in order."""
     table = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
-    form = lambda s: F.trim(F.lit(" .-"), F.regexp_replace(F.lower(s), _APART, " "))
+    form = lambda s: F.trim(F.regexp_replace(F.lower(s), _APART, " "), F.lit(" .-"))
     return F.filter(F.transform(F.split(text, _END), lambda s: table[form(s)]), lambda x: x.isNotNull())
 
 

@@ -79,7 +79,7 @@ def mixed(docs: DataFrame, levels: list[Column], tokens: Column, key: str = "doc
     rows = (docs.select(F.col(key).alias("key"), path.alias("path"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"))
             .where("n > 0"))
     rows = checkpointed(rows)
-    supply = {tuple(r["path"]): r["n"] for r in rows.groupBy("path").agg(F.sum("n").alias("n")).toLocalIterator()}
+    supply = {tuple(r["path"]): r["n"] for r in rows.groupBy("path").agg(F.sum("n").alias("n")).collect()}
     spark = docs.sparkSession
     plan = [(list(p), int(b // supply[p]), int(b % supply[p]))
             for p, b in leaf_budgets(supply, share * sum(supply.values()), weights or {}, epochs, temperature).items()]
