@@ -51,7 +51,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "q
     counts = {row["_label"]: row["n"] for row in known.groupBy("_label").agg(F.count("*").alias("n")).collect()}
     share = F.pmod(F.xxhash64("_key", F.lit(5)), F.lit(1_000_003)) / 1_000_003
     limit = F.when(F.col("_label") == 1, sample / 2 / counts.get(1, 1)).otherwise(sample / 2 / counts.get(0, 1))
-    drawn = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(known.where(share < limit), "_key")
+    # At most about ``sample`` rows, so every task can hold them and no text is shuffled.
+    drawn = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
+        F.broadcast(known.where(share < limit)), "_key")
     idf = inverse_frequency(docs, terms, text)
     rows = vectors(drawn, terms, idf, ["_key", "_label"], "_text").toArrow().sort_by("_key")
     if not rows.num_rows:
