@@ -64,7 +64,7 @@ def fit(docs: DataFrame, language: str = "lang", text: str = "text", clusters: i
     idf = inverse_frequency(known, terms, "_text")
     counts = known.groupBy("_lang").agg(F.count("*").alias("_n"))
     share = F.pmod(F.xxhash64("_text", F.lit(3)), F.lit(1_000_003)) / 1_000_003
-    drawn = known.join(counts, "_lang").where(share < sample / F.col("_n"))
+    drawn = known.join(F.broadcast(counts), "_lang").where(share < sample / F.col("_n"))  # a row per language
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         rows = np.vstack([np.frombuffer(v, np.float32) for v in group["vector"]])
