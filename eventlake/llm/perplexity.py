@@ -252,11 +252,12 @@ def judge(scores: DataFrame, language: str = "lang", lower: float = 4.0, upper:
     middle = lambda value: F.percentile_approx(value, 0.5, 10_000)
     centers = texts.groupBy("_group").agg(middle(F.col("nats")).alias("_center"))
     stray = F.abs(F.col("nats") - F.col("_center")) * F.sqrt("n_words")
-    bands = (texts.join(centers, "_group").groupBy("_group", "_center")
+    # Centres and bands have one row per language, small enough for every task.
+    bands = (texts.join(F.broadcast(centers), "_group").groupBy("_group", "_center")
              .agg((1.4826 * middle(stray)).alias("_spread")))
     allowed = F.sqrt(F.col("_spread") ** 2 / F.col("n_words") + (slack * F.col("_center")) ** 2)
     off = F.col("nats") - F.col("_center")
     inside = off.between(-lower * allowed, upper * allowed)
-    return (rows.join(bands, "_group", "left")
+    return (rows.join(F.broadcast(bands), "_group", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .drop("_group", "_center", "_spread"))
