@@ -173,7 +173,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("_before"))
-    return files.join(parts, "part").withColumn("start", F.col("first_id") + F.col("_before")).drop("_before")
+    # One row per file, so it is small enough for every task.
+    return files.join(F.broadcast(parts), "part").withColumn("start", F.col("first_id") + F.col("_before")).drop("_before")
 
 
 def document_spans(blocks: DataFrame) -> DataFrame:
