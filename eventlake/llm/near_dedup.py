@@ -2,10 +2,10 @@
 
 A document is the set of its word shingles. Several independent orders sort all
 signatures, so similar documents share long label prefixes and stand close
-together. Each document is compared with its next neighbours in every order
-that share at least ``min_depth`` label entries. A sparse region is thereby
-covered whole, and in a dense one only the deepest common prefixes count, so
-the number of candidates grows with the documents, not with their pairs.
+together. Candidates are the next neighbours in every order that share at least
+``min_depth`` label entries. A sparse region is thereby covered whole, and in a
+dense one only the deepest common prefixes count, so the number of candidates
+grows with the documents, not with their pairs.
 
 Candidates are confirmed on the full sets. Documents with equal sets are one
 node throughout, however many there are.
@@ -67,19 +67,21 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return flat.cast(pa.binary())
 
 
-def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach: int, threshold: int) -> DataFrame:
-    """Candidate pairs (a, b, votes) of ``nodes`` (key, n_shingles, labels).
+def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach: int,
+               threshold: int) -> DataFrame:
+    """Candidate pairs (a, b, votes) of ``nodes`` (key, component, n_shingles, labels) in different components.
+
+    Pairs whose set sizes alone rule out ``threshold`` percent in common are left out.
 
     The sorted orders are range-partitioned, which also splits a region of very
     many alike documents. The few rows at the ends of the partitions are
     compared once more together, so no neighbours are missed between them.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    rows = (nodes.select("key", "n_shingles", "labels", tree.alias("tree"))
+    rows = (nodes.select("key", "component", "n_shingles", "labels", tree.alias("tree"))
             .select("tree", F.expr(f"substring(labels, tree * {2 * depth} + 1, {2 * depth})").alias("label"),
-                    "key", "n_shingles"))
-    columns = ["tree", "label", "key", "n_shingles"]
-    kind = _typed(nodes, "key")
+                    "key", "component", "n_shingles"))
+    order, marks = ["tree", "label", "key"], ["tree", "label", "component", "n_shingles"]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -93,10 +95,13 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
                 rows = pa.concat_tables([held, rows]).combine_chunks()
             fresh = rows.num_rows - batch.num_rows
             label = np.frombuffer(b"".join(rows["label"].to_pylist()), ">u2").reshape(-1, depth)[:, :min_depth]
-            tree, size = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy().astype(np.int64)
+            tree, group = rows["tree"].to_numpy(), rows["component"].to_numpy()
+            size = rows["n_shingles"].to_numpy().astype(np.int64)
             for step in range(1, min(reach, rows.num_rows - 1) + 1):
                 same = (tree[step:] == tree[:-step]) & (label[step:] == label[:-step]).all(axis=1)
-                same &= 100 * np.minimum(size[step:], size[:-step]) >= threshold * np.maximum(size[step:], size[:-step])
+                same &= group[step:] != group[:-step]
+                one, other = size[step:], size[:-step]
+                same &= 100 * np.minimum(one, other) >= threshold * np.maximum(one, other)
                 first = np.flatnonzero(same)
                 first = first[first + step >= fresh]
                 if len(first):
@@ -106,19 +111,19 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
             yield from ends(held)
 
     def found(a, b):
-        none = [pa.nulls(len(a), kind) for kind in (pa.int32(), pa.binary(), pa.int32())]
-        yield from pa.table([a, b, *none], ["a", "b", "tree", "label", "n_shingles"]).to_batches()
+        none = [pa.nulls(len(a), kind) for kind in (pa.int32(), pa.binary(), a.type, pa.int32())]
+        yield from pa.table([a, b, *none], ["a", "b", *marks]).to_batches()
 
     def ends(rows):
-        yield from pa.table([rows["key"], pa.nulls(rows.num_rows, rows["key"].type), rows["tree"], rows["label"],
-                             rows["n_shingles"]], ["a", "b", "tree", "label", "n_shingles"]).to_batches()
+        none = pa.nulls(rows.num_rows, rows["key"].type)
+        yield from pa.table([rows["key"], none, *(rows[m] for m in marks)], ["a", "b", *marks]).to_batches()
 
     kind = nodes.schema["key"].dataType.simpleString()
-    schema = f"a {kind}, b {kind}, tree int, label binary, n_shingles int"
-    out = checkpointed(rows.repartitionByRange(*columns[:3]).sortWithinPartitions(*columns[:3])
+    schema = f"a {kind}, b {kind}, tree int, label binary, component {kind}, n_shingles int"
+    out = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                        .mapInArrow(pairs, schema))
-    border = out.where(F.col("tree").isNotNull()).select("tree", "label", F.col("a").alias("key"), "n_shingles")
-    border = border.distinct().coalesce(1).sortWithinPartitions(*columns[:3]).mapInArrow(pairs, schema)
+    border = out.where(F.col("tree").isNotNull()).select("tree", "label", F.col("a").alias("key"), *marks[2:])
+    border = border.distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(pairs, schema)
     return (out.unionByName(border).where(F.col("tree").isNull())
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.count("*").alias("votes")))
@@ -146,6 +151,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .where(100 * shared >= threshold * (F.size("_a") + F.size("_b") - shared)).select("a", "b"))
 
 
+def likeliest(pairs: DataFrame, count: int) -> DataFrame:
+    """The pairs that are among the ``count`` most voted ones of either document."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
+    best = both.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("votes", "b")), False), 1, count)
+                                 .alias("likely"))
+    return (best.select("a", F.explode("likely.b").alias("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
                 trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 16) -> DataFrame:
     """Every row's key, set size, group and whether it is the one that stays.
@@ -164,24 +178,20 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     filled = prints.where("n_shingles > 0")
     nodes = checkpointed(filled.groupBy("digest").agg(F.min(F.struct("key", "n_shingles", "labels")).alias("least"))
                          .select("digest", "least.*"))
-    pairs = checkpointed(neighbours(nodes, trees, depth, min_depth, reach, threshold))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = checkpointed(shingle_sets(rows.join(wanted, "key", "left_semi"), shingle))
-
-    # First the likeliest partners of each document; then, of the other pairs, those that would join two groups.
-    both = pairs.select("a", "b", "votes").unionByName(
-        pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "votes"))
-    best = (both.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("votes", "b")), False), 1, 4)
-                                  .alias("likely"))
-            .select("a", F.explode("likely.b").alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = checkpointed(confirmed(best, sets, threshold))
-    groups = checkpointed(connected_components(links, "a", "b"))
-    of = lambda k: groups.select(F.col("node").alias(k), F.col("component").alias(f"_{k}"))
-    apart = (pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-             .join(of("a"), "a", "left").join(of("b"), "b", "left")
-             .where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"))
-    groups = checkpointed(connected_components(links.unionByName(confirmed(apart, sets, threshold)), "a", "b"))
+    current = nodes.select("key", F.col("key").alias("component"), "n_shingles", "labels")
+    # Near neighbours make groups first. The second search passes over a document's own group and so gets farther.
+    sets = links = groups = None
+    for search in (3, reach):
+        pairs = checkpointed(neighbours(current, trees, depth, min_depth, search, threshold))
+        if sets is None:
+            close = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+            sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
+            current = checkpointed(current.join(close, "key", "left_semi"))
+        found = confirmed(pairs if search == reach else likeliest(pairs, 4), sets, threshold)
+        links = checkpointed(links.unionByName(found) if links else found)
+        groups = checkpointed(connected_components(links, "a", "b"))
+        current = (current.drop("component").join(groups.withColumnRenamed("node", "key"), "key", "left")
+                   .withColumn("component", F.coalesce("component", "key")))
 
     named = (nodes.select("digest", F.col("key").alias("node")).join(groups, "node", "left")
              .select("digest", F.coalesce("component", "node").alias("component")))
