@@ -6,8 +6,10 @@ and by each version of it with one word missing, and lines with an equal key
 meet. Line hashes are built from running XOR sums over the words, so a line of
 n words needs n steps and not n squared.
 
-A near line keeps its first or its last words unchanged. Lines whose beginning
-and end are both unique in the corpus can't have a near one and need no keys.
+A near line keeps its first or its last eight words unchanged. Lines whose
+beginning and end are both unique in the corpus can't have a near one and need no
+keys. Lines with fewer than sixteen words must be equal to count as repeated: one
+word is too large a part of them.
 All steps are DataFrame operations.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventlake.session import checkpointed
 
-EDGE_WORDS = 4
+EDGE_WORDS = 8
 
 
 def _lines(text: Column) -> Column:
@@ -37,8 +39,8 @@ def _places(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
     spaces = F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit("")))
     return (lines.where(spaces >= min_words - 1)
             .select("doc", "line", F.xxhash64("body").alias("id"), F.xxhash64(F.lit(1), "body").alias("check"),
-                    F.xxhash64(F.substring_index("body", " ", EDGE_WORDS)).alias("head"),
-                    F.xxhash64(F.substring_index("body", " ", -EDGE_WORDS)).alias("tail")))
+                    *(F.when(spaces >= 2 * EDGE_WORDS - 1, F.xxhash64(F.substring_index("body", " ", n))).alias(name)
+                      for name, n in (("head", EDGE_WORDS), ("tail", -EDGE_WORDS)))))
 
 
 def _bodies(docs: DataFrame, places: DataFrame, key: str, text: str) -> DataFrame:
@@ -54,10 +56,11 @@ def _neighbourhood(bodies: DataFrame) -> DataFrame:
     """Keys of each line: itself (gap -1) and itself without the word at each gap."""
     words = bodies.select("doc", "line", F.posexplode("words").alias("gap", "word"))
     ordered = Window.partitionBy("doc", "line").orderBy("gap")
-    before = F.bit_xor(F.xxhash64("gap", "word")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.bit_xor(F.xxhash64(F.col("gap") - 1, "word")).over(ordered.rowsBetween(1, Window.unboundedFollowing))
-    without = words.select("doc", "line", "gap", F.coalesce(before, F.lit(0)).bitwiseXOR(
-        F.coalesce(after, F.lit(0))).alias("variant"))
+    moved = F.xxhash64(F.col("gap") - 1, "word")  # as it would be with one word fewer before it
+    through = lambda value, last: F.bit_xor(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+    before = F.coalesce(through(F.xxhash64("gap", "word"), -1), F.lit(0))
+    after = F.bit_xor(moved).over(Window.partitionBy("doc", "line")).bitwiseXOR(through(moved, Window.currentRow))
+    without = words.select("doc", "line", "gap", before.bitwiseXOR(after).alias("variant"))
     whole = (words.groupBy("doc", "line").agg(F.bit_xor(F.xxhash64("gap", "word")).alias("variant"))
              .select("doc", "line", F.lit(-1).alias("gap"), "variant"))
     return without.unionByName(whole)
@@ -76,18 +79,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 
     Lines are numbered from 0; earlier means a smaller key, then a smaller
     number. ``edits`` is 0 for equal lines and 1 for near ones. Lines with fewer
-    than ``min_words`` words recur by chance and are left alone; the least
-    useful value is 8, twice the words compared at either end of a line. Null
-    and empty texts have no such lines. Keys are taken as unique.
+    than ``min_words`` words recur by chance and are left alone. Null and empty
+    texts have no such lines. Keys are taken as unique.
     """
-    places = checkpointed(_places(docs, key, text, max(min_words, 2 * EDGE_WORDS)))
+    places = checkpointed(_places(docs, key, text, min_words))
     at = F.struct("doc", "line")
     groups = checkpointed(places.groupBy("id", "check", "head", "tail")
                           .agg(F.min(at).alias("keep"), F.count("*").alias("copies")))
     equal = (places.join(groups.where("copies > 1").select("id", "check", "keep"), ["id", "check"])
              .where(at != F.col("keep")).select("doc", "line", "keep", F.lit(0).alias("edits")))
 
-    shared = [groups.groupBy(edge).agg(F.count("*").alias("n")).where("n > 1").select(edge) for edge in ("head", "tail")]
+    shared = [groups.where(F.col(edge).isNotNull()).groupBy(edge).agg(F.count("*").alias("n")).where("n > 1").select(edge) for edge in ("head", "tail")]
     near = (groups.join(shared[0], "head", "left_semi").select("keep.*")
             .unionByName(groups.join(shared[1], "tail", "left_semi").select("keep.*")).distinct())
     bodies = checkpointed(_bodies(docs, near, key, text))
