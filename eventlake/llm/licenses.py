@@ -95,7 +95,7 @@ RULES = (
 )
 
 #: Every known sentence has one of these.
-ANCHORS = ("license", "permission", "redistribution", "software")
+ANCHORS = ("license", "permission", "redistribution", "software", "cc by")
 
 _APART = r"[^a-z0-9.+-]+"
 _END = r"(?<=[.!?])\s+|\n\s*\n"
@@ -132,7 +132,7 @@ def scan(docs: DataFrame, keys: list[str], text: str = "text", rules: tuple[Rule
     unlicensed texts have empty arrays.
     """
     lower = F.lower(F.col("_text"))
-    likely = F.coalesce(F.greatest(*(lower.contains(a) for a in (*ANCHORS, "licensed"))), F.lit(False))
+    likely = F.coalesce(F.greatest(*(lower.contains(a) for a in ANCHORS)), F.lit(False))
     lines = F.flatten(F.transform(F.split("_text", "\n"), _identifiers))
     found = (docs.select(*keys, F.col(text).alias("_text"))
              .withColumn("_likely", likely)
