@@ -255,7 +255,7 @@ def judge(scores: DataFrame, language: str = "lang", lower: float = 4.0, upper:
     # Centres and bands have one row per language, small enough for every task.
     bands = (texts.join(F.broadcast(centers), "_group").groupBy("_group", "_center")
              .agg((1.4826 * middle(stray)).alias("_spread")))
-    allowed = F.sqrt(F.col("_spread") ** 2 / F.col("n_words") + (slack * F.col("_center")) ** 2)
+    allowed = F.sqrt(F.col("_spread") ** 2 / F.greatest("n_words", F.lit(1)) + (slack * F.col("_center")) ** 2)
     off = F.col("nats") - F.col("_center")
     inside = off.between(-lower * allowed, upper * allowed)
     return (rows.join(F.broadcast(bands), "_group", "left")
