@@ -130,17 +130,20 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
 
 
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The shingle hashes of every (key, text) row as an array."""
+    """The shingles of every (key, text) row as an array of 32-bit hashes.
+
+    Two sets of a thousand shingles have a false match about once in 4,000 pairs.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1), LOWER):
                 doc, value = Words(chunk).shingles(shingle)
                 bounds = np.searchsorted(doc, np.arange(chunk.size + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[chunk.rows], pa.ListArray.from_arrays(bounds, value.view(np.int64))],
+                    [batch.column(0)[chunk.rows], pa.ListArray.from_arrays(bounds, (value >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     ["key", "shingles"])
 
-    return docs.mapInArrow(sets, f"{_typed(docs, 'key')}, shingles array<bigint>")
+    return docs.mapInArrow(sets, f"{_typed(docs, 'key')}, shingles array<int>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -161,7 +164,7 @@ def likeliest(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
-                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 16) -> DataFrame:
+                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 12) -> DataFrame:
     """Every row's key, set size, group and whether it is the one that stays.
 
     Texts are lower-cased (A to Z) and split at ASCII white space. Two documents
