@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_END = "~end~"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -20,8 +21,16 @@ def _col(c) -> Column:
 
 
 def parse_doc(text) -> Column:
-    """VARIANT of a JSON text column; NULL for NULL, malformed or repeated-key text."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a JSON text column; NULL for NULL, malformed or repeated-key text.
+
+    The parser alone would accept text that goes on after the JSON value. So the
+    text is read as the first element of an array that ends with a marker: only
+    if exactly the marker follows was it a single value.
+    """
+    read = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    single = ((F.try_variant_get(read, "$[1]", "string") == _END)
+              & F.try_variant_get(read, "$[2]", "variant").isNull())
+    return F.when(single, F.try_variant_get(read, "$[0]", "variant"))
 
 
 def key_path(key: str) -> str:

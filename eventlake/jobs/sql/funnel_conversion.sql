@@ -3,7 +3,7 @@ WITH ev AS (
   SELECT * FROM export_events
   QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY server_upload_time NULLS LAST) = 1
 ),
-e AS (SELECT * FROM ev WHERE device_id IS NOT NULL AND session_id <> -1),
+e AS (SELECT * FROM ev WHERE device_id IS NOT NULL AND session_id IS DISTINCT FROM -1),
 s1 AS (SELECT device_id, session_id, min(app_id) AS app_id,
               min(event_time) FILTER (WHERE event_type = '[Tracker] Page Viewed') AS t1
        FROM e GROUP BY device_id, session_id

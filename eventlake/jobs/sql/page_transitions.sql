@@ -7,7 +7,7 @@ v AS (SELECT device_id, session_id, event_time, event_id, uuid,
              CASE WHEN json_valid(event_properties)
             AND len(json_keys(event_properties)) = len(list_distinct(json_keys(event_properties)))
        THEN json_extract_string(event_properties, '$."[Tracker] Page Path"') END AS path
-      FROM ev WHERE event_type = '[Tracker] Page Viewed' AND session_id <> -1),
+      FROM ev WHERE event_type = '[Tracker] Page Viewed' AND session_id IS DISTINCT FROM -1),
 p AS (SELECT path AS from_path,
              lead(path) OVER (PARTITION BY device_id, session_id ORDER BY event_time, event_id, uuid) AS to_path
       FROM v)

@@ -6,7 +6,7 @@ WITH ev AS (
 ss AS (SELECT device_id, session_id, min(user_id) AS user_id, min(app_id) AS app_id,
               min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS events,
               (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS duration_seconds
-       FROM ev WHERE session_id <> -1 AND event_time IS NOT NULL GROUP BY device_id, session_id),
+       FROM ev WHERE session_id IS DISTINCT FROM -1 AND event_time IS NOT NULL GROUP BY device_id, session_id),
 comp AS (SELECT app_id, CAST(start_time AS DATE) AS report_date, avg(duration_seconds) AS computed_seconds
          FROM ss GROUP BY ALL),
 rep AS (SELECT DISTINCT report_date, app_id, avg_session_seconds AS reported_seconds FROM session_length_daily)

@@ -5,5 +5,5 @@ WITH ev AS (
 ),
 s AS (SELECT device_id, session_id, count(*) AS events, count(DISTINCT event_id) AS distinct_orders,
              max(event_id) AS max_order
-      FROM ev WHERE session_id <> -1 GROUP BY device_id, session_id)
+      FROM ev WHERE session_id IS DISTINCT FROM -1 GROUP BY device_id, session_id)
 SELECT * FROM s WHERE distinct_orders <> events OR max_order <> events

@@ -228,7 +228,7 @@ def duplicate_event_report(raw: DataFrame) -> DataFrame:
 
 
 def session_order_gaps(raw: DataFrame) -> DataFrame:
-    ev = dedup_events(raw, ["device_id", "session_id", "event_id"]).where(F.col("session_id") != -1)
+    ev = dedup_events(raw, ["device_id", "session_id", "event_id"]).where(~F.col("session_id").eqNullSafe(-1))
     per = ev.groupBy("device_id", "session_id").agg(
         F.count("*").alias("events"), F.countDistinct("event_id").alias("distinct_orders"),
         F.max("event_id").alias("max_order"))
@@ -344,7 +344,7 @@ def user_plan_history(raw: DataFrame) -> DataFrame:
 
 def session_summary(raw: DataFrame) -> DataFrame:
     ev = dedup_events(raw, ["device_id", "session_id", "user_id", "app_id", "event_time"])
-    ev = ev.where((F.col("session_id") != -1) & F.col("event_time").isNotNull())
+    ev = ev.where((~F.col("session_id").eqNullSafe(-1)) & F.col("event_time").isNotNull())
     per = ev.groupBy("device_id", "session_id").agg(
         F.min("user_id").alias("user_id"), F.min("app_id").alias("app_id"),
         F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
@@ -381,7 +381,7 @@ def sessions_from_gap(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def funnel_conversion(raw: DataFrame) -> DataFrame:
     ev = dedup_events(raw, ["device_id", "session_id", "app_id", "event_type", "event_time"])
-    ev = ev.where(F.col("device_id").isNotNull() & (F.col("session_id") != -1))
+    ev = ev.where(F.col("device_id").isNotNull() & (~F.col("session_id").eqNullSafe(-1)))
     sess = ["device_id", "session_id"]
     step1 = (ev.groupBy(*sess)
              .agg(F.min("app_id").alias("app_id"),
@@ -414,7 +414,7 @@ def page_transitions(raw: DataFrame) -> DataFrame:
     """
     ev = dedup_events(raw, ["uuid", "device_id", "session_id", "event_type", "event_time",
                             "event_id", "event_properties"])
-    views = _page_views(ev).where(F.col("session_id") != -1).select(
+    views = _page_views(ev).where(~F.col("session_id").eqNullSafe(-1)).select(
         "uuid", "device_id", "session_id", "event_time", "event_id", page_path().alias("path"))
     pairs = next_in_order(views, ["device_id", "session_id"], "event_time", ["event_id", "uuid"],
                           "path").select(F.col("path").alias("from_path"), F.col("_next").alias("to_path"))
@@ -551,7 +551,7 @@ def funnel_conversion_by_platform(raw: DataFrame) -> DataFrame:
     none); steps are those of :func:`funnel_conversion`.
     """
     ev = dedup_events(raw, ["device_id", "session_id", "app_id", "platform", "event_type", "event_time"])
-    ev = ev.where(F.col("device_id").isNotNull() & (F.col("session_id") != -1))
+    ev = ev.where(F.col("device_id").isNotNull() & (~F.col("session_id").eqNullSafe(-1)))
     sess = ["device_id", "session_id"]
     step1 = (ev.groupBy(*sess)
              .agg(F.min("app_id").alias("app_id"), F.min("platform").alias("platform"),

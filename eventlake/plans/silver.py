@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.keys import hash_key, md5_digest
 from eventlake.functions.props import parse_doc, prop_integer, prop_string
-from eventlake.operators.joins import broadcast_if_bounded
 
 # Event-property keys flattened into columns, as (column, JSON key, kind).
 EVENT_PROPERTY_KEYS = [
@@ -66,7 +65,7 @@ def _list_lookup(event_list: DataFrame, distinct: bool = False) -> DataFrame:
     lookup = event_list.select(F.col("id").alias("_list_id"), F.col("name").alias("_list_name"))
     if distinct:
         lookup = lookup.distinct()
-    return broadcast_if_bounded(lookup)
+    return lookup
 
 
 def fact_events(raw: DataFrame, event_list: DataFrame) -> DataFrame:
@@ -200,7 +199,7 @@ def gold_events(fact: DataFrame, dim_types: DataFrame) -> DataFrame:
     The join is kept (not eliminated) because repeated dimension rows multiply
     fact rows.
     """
-    dim = broadcast_if_bounded(dim_types.select(F.col("events_list_id").alias("_dim_id")))
+    dim = dim_types.select(F.col("events_list_id").alias("_dim_id"))
     joined = fact.join(dim, fact["events_list_id"] == F.col("_dim_id"), "left")
     return joined.select(*[fact[c] for c in FACT_COLUMNS])
 

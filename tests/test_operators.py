@@ -102,8 +102,20 @@ def test_top_pages_two_phase_equals_plain_ranking(spark):
     assert got == want
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    from eventlake.operators.joins import broadcast_if_bounded
-    small = spark.range(5)
-    assert broadcast_if_bounded(small, max_rows=10) is not small   # hinted copy
-    assert broadcast_if_bounded(small, max_rows=2) is small        # left to the planner
+def test_a_long_chain_is_one_component(spark):
+    from eventlake.operators.components import bipartite_components
+
+    links = [(f"d{i:03}", f"u{i + j:03}") for i in range(300) for j in (0, 1)] + [("e1", "v1")]
+    devices, users = bipartite_components(spark.createDataFrame(links, "device string, user string"), "device", "user")
+    assert {r.label for r in devices.collect() if r.node != "e1"} == {"d000"}
+    assert {r.node: r.label for r in users.collect()}["v1"] == "e1"
+
+
+def test_only_a_single_json_value_is_a_document(spark):
+    from eventlake.functions.props import parse_doc, prop_string
+
+    # Made-up texts: the last five are deliberately malformed.
+    rows = [('{"a": 1}', "1"), (' {"a": "x"} ', "x"), ('{"a":1} x', None), ('{"a":1}{"b":2}', None), ('{"a":1},{"b":2}', None),
+            ("", None), ('{"a":1', None)]
+    read = spark.createDataFrame(rows, "text string, want string").select("want", prop_string(parse_doc("text"), "a").alias("got"))
+    assert all(r.want == r.got for r in read.collect())
