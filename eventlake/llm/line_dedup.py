@@ -93,9 +93,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     near = (groups.join(shared[0], "head", "left_semi").select("keep.*")
             .unionByName(groups.join(shared[1], "tail", "left_semi").select("keep.*")).distinct())
     bodies = checkpointed(_bodies(docs, near, key, text))
-    # Stored by variant, so that neither grouping nor joining moves these many rows again.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = checkpointed(_neighbourhood(bodies).repartition(parts, "variant"))
+    # Nearly all keys occur once. They are moved once, to find that out, and dropped.
+    shared = F.count("*").over(Window.partitionBy("variant"))
+    keys = checkpointed(_neighbourhood(bodies).withColumn("n", shared).where("n > 1").drop("n"))
     # Replaced words: equal keys with the gap at the same place. Others: a whole line and one that has a word more.
     replaced = keys.where("gap >= 0").groupBy("variant", "gap").agg(
         F.min(at).alias("keep"), F.count("*").alias("n")).where("n > 1").drop("n")
