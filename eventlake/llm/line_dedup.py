@@ -6,10 +6,9 @@ and by each version of it with one word missing, and lines with an equal key
 meet. Line hashes are built from running XOR sums over the words, so a line of
 n words needs n steps and not n squared.
 
-A near line keeps its first or its last eight words unchanged. Lines whose
-beginning and end are both unique in the corpus can't have a near one and need no
-keys. Lines with fewer than sixteen words must be equal to count as repeated: one
-word is too large a part of them.
+Near lines of n words, or of n and n + 1, have their first n // 2 words in common
+or all those after them. Lines that share no such half with another line can't
+have a near one and need no keys.
 All steps are DataFrame operations.
 """
 
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 from eventlake.session import checkpointed
 
-EDGE_WORDS = 8
-
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -33,14 +30,27 @@ def normal_line(line: Column) -> Column:
 
 
 def _places(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """Every line with ``min_words`` words or more: where it is and what identifies it."""
+    """Every line with ``min_words`` words or more: where it is and what identifies it.
+
+    ``head`` and ``tail`` are the hashes of its two halves. ``other`` is that of
+    the one half that is a word shorter when the line is met by a shorter one.
+    """
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(_lines(F.col(text))).alias("line", "body"))
     lines = lines.withColumn("body", normal_line("body"))
-    spaces = F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit("")))
-    return (lines.where(spaces >= min_words - 1)
-            .select("doc", "line", F.xxhash64("body").alias("id"), F.xxhash64(F.lit(1), "body").alias("check"),
-                    *(F.when(spaces >= 2 * EDGE_WORDS - 1, F.xxhash64(F.substring_index("body", " ", n))).alias(name)
-                      for name, n in (("head", EDGE_WORDS), ("tail", -EDGE_WORDS)))))
+    lines = lines.withColumn("n", F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit(""))) + 1)
+    part = lambda count: F.xxhash64(F.call_function("substring_index", "body", F.lit(" "), count))
+    half = F.shiftright("n", 1)
+    return (lines.where(F.col("n") >= min_words)
+            .select("doc", "line", "n", part(half).alias("head"), part(half - F.col("n")).alias("tail"),
+                    part(F.when(F.col("n") % 2 == 0, half - 1).otherwise(-half)).alias("other")))
+
+
+def _halves() -> Column:
+    """The halves by which a line can meet one with as many words, one fewer or one more."""
+    even = F.col("n") % 2 == 0
+    first, last = F.when(even, F.col("other")).otherwise(F.col("head")), F.when(even, F.col("tail")).otherwise(F.col("other"))
+    return F.array(F.xxhash64("head", "n", F.lit(0)), F.xxhash64("tail", "n", F.lit(1)),
+                   F.xxhash64(first, F.col("n") - 1, F.lit(0)), F.xxhash64(last, F.col("n") - 1, F.lit(1)))
 
 
 def _bodies(docs: DataFrame, places: DataFrame, key: str, text: str) -> DataFrame:
@@ -84,18 +94,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     """
     places = checkpointed(_places(docs, key, text, min_words))
     at = F.struct("doc", "line")
-    groups = checkpointed(places.groupBy("id", "check", "head", "tail")
+    groups = checkpointed(places.groupBy("n", "head", "tail", "other")
                           .agg(F.min(at).alias("keep"), F.count("*").alias("copies")))
-    equal = (places.join(groups.where("copies > 1").select("id", "check", "keep"), ["id", "check"])
+    equal = (places.join(groups.where("copies > 1").select("n", "head", "tail", "keep"), ["n", "head", "tail"])
              .where(at != F.col("keep")).select("doc", "line", "keep", F.lit(0).alias("edits")))
 
-    shared = [groups.where(F.col(edge).isNotNull()).groupBy(edge).agg(F.count("*").alias("n")).where("n > 1").select(edge) for edge in ("head", "tail")]
-    near = (groups.join(shared[0], "head", "left_semi").select("keep.*")
-            .unionByName(groups.join(shared[1], "tail", "left_semi").select("keep.*")).distinct())
+    halves = groups.select("keep", F.explode(_halves()).alias("half"))
+    shared = checkpointed(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"))
+    near = halves.join(shared, "half", "left_semi").select("keep.*").distinct()
     bodies = checkpointed(_bodies(docs, near, key, text))
-    # Nearly all keys occur once. They are moved once, to find that out, and dropped.
-    shared = F.count("*").over(Window.partitionBy("variant"))
-    keys = checkpointed(_neighbourhood(bodies).withColumn("n", shared).where("n > 1").drop("n"))
+    keys = checkpointed(_neighbourhood(bodies))
     # Replaced words: equal keys with the gap at the same place. Others: a whole line and one that has a word more.
     replaced = keys.where("gap >= 0").groupBy("variant", "gap").agg(
         F.min(at).alias("keep"), F.count("*").alias("n")).where("n > 1").drop("n")

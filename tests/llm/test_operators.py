@@ -115,7 +115,7 @@ def test_repeated_lines_equal_all_pairs(odd_docs, texts):
              for i, line in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if len(x[2]) >= 8]
     want = {(d, i) for n, (d, i, words) in enumerate(lines)
-            if any(words == w or (min(len(words), len(w)) >= 16 and one_word_apart(words, w)) for _, _, w in lines[:n])}
+            if any(words == w or one_word_apart(words, w) for _, _, w in lines[:n])}
     found = line_dedup.repeated_lines(odd_docs)
     assert {(r.doc_id, r.line) for r in found.collect()} == want
     left = line_dedup.without_lines(odd_docs, found)
@@ -123,6 +123,18 @@ def test_repeated_lines_equal_all_pairs(odd_docs, texts):
     assert {r.doc_id for r in left.collect()} >= {0, 1, 2, 3, 6}
 
 
+def test_one_changed_word_is_found_at_every_place(spark):
+    rows, number = [], 0
+    for n in (8, 9, 16, 17):
+        for at in range(n):
+            words = [f"w{n}x{at}x{i}" for i in range(n)]
+            for changed in (words, [*words[:at], "other", *words[at + 1:]], [*words[:at], "more", *words[at:]]):
+                rows.append((number, " ".join(changed)))
+                number += 1
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.keep_id) for r in found} == {(i, i - i % 3) for i in range(number) if i % 3}
+
+
 def test_pieces_equal_the_library_and_decode(odd_docs, texts):
     from sentencepiece import SentencePieceProcessor
 
