@@ -54,23 +54,34 @@ def _halves() -> Column:
 
 
 def _bodies(docs: DataFrame, places: DataFrame, key: str, text: str) -> DataFrame:
-    """The words of the lines at ``places`` (doc, line)."""
-    wanted = places.groupBy("doc").agg(F.collect_set("line").alias("_wanted"))
+    """``places`` (doc, line, head, tail) with the words of the lines there."""
+    wanted = places.groupBy("doc").agg(F.collect_set(F.struct("line", "head", "tail")).alias("_wanted"))
     own = docs.select(F.col(key).alias("doc"), F.col(text).alias("_text"))
     return (own.join(wanted, "doc")
-            .select("doc", F.explode("_wanted").alias("line"), _lines(F.col("_text")).alias("_lines"))
-            .select("doc", "line", F.split(normal_line(F.col("_lines")[F.col("line")]), " ").alias("words")))
+            .select("doc", F.explode("_wanted").alias("at"), _lines(F.col("_text")).alias("_lines"))
+            .select("doc", "at.*", "_lines")
+            .select("doc", "line", "head", "tail", F.split(normal_line(F.col("_lines")[F.col("line")]), " ").alias("words")))
 
 
 def _neighbourhood(bodies: DataFrame) -> DataFrame:
-    """Keys of each line: itself (gap -1) and itself without the word at each gap."""
-    words = bodies.select("doc", "line", F.posexplode("words").alias("gap", "word"))
+    """Keys of each line: itself (gap -1) and itself without the word at each gap.
+
+    A line that shares its ``head`` with another can differ from it only after
+    that half, and one that shares its ``tail`` only before it.
+    """
+    n = F.size("words")
+    # Moved as whole lines: the words of a line are then together for the steps below.
+    words = (bodies.repartition("doc", "line")
+             .select("doc", "line", F.when(F.col("head"), F.shiftright(n - 1, 1)).otherwise(n).alias("after"),
+                     F.when(F.col("tail"), F.shiftright(n, 1)).otherwise(0).alias("before"),
+                     F.posexplode("words").alias("gap", "word")))
     ordered = Window.partitionBy("doc", "line").orderBy("gap")
     moved = F.xxhash64(F.col("gap") - 1, "word")  # as it would be with one word fewer before it
     through = lambda value, last: F.bit_xor(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
     before = F.coalesce(through(F.xxhash64("gap", "word"), -1), F.lit(0))
     after = F.bit_xor(moved).over(Window.partitionBy("doc", "line")).bitwiseXOR(through(moved, Window.currentRow))
-    without = words.select("doc", "line", "gap", before.bitwiseXOR(after).alias("variant"))
+    without = (words.select("doc", "line", "gap", "after", "before", before.bitwiseXOR(after).alias("variant"))
+               .where((F.col("gap") >= F.col("after")) | (F.col("gap") < F.col("before"))).drop("after", "before"))
     whole = (words.groupBy("doc", "line").agg(F.bit_xor(F.xxhash64("gap", "word")).alias("variant"))
              .select("doc", "line", F.lit(-1).alias("gap"), "variant"))
     return without.unionByName(whole)
@@ -99,9 +110,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     equal = (places.join(groups.where("copies > 1").select("n", "head", "tail", "keep"), ["n", "head", "tail"])
              .where(at != F.col("keep")).select("doc", "line", "keep", F.lit(0).alias("edits")))
 
-    halves = groups.select("keep", F.explode(_halves()).alias("half"))
+    halves = groups.select("keep", F.posexplode(_halves()).alias("side", "half"))
     shared = checkpointed(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"))
-    near = halves.join(shared, "half", "left_semi").select("keep.*").distinct()
+    near = (halves.join(shared, "half", "left_semi").groupBy("keep")
+            .agg(F.bool_or(F.col("side") % 2 == 0).alias("head"), F.bool_or(F.col("side") % 2 == 1).alias("tail"))
+            .select("keep.*", "head", "tail"))
     bodies = checkpointed(_bodies(docs, near, key, text))
     keys = checkpointed(_neighbourhood(bodies))
     # Replaced words: equal keys with the gap at the same place. Others: a whole line and one that has a word more.
@@ -115,7 +128,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
              .groupBy("doc", "line").agg(F.min("keep").alias("keep")))
 
     kept = bodies.select(F.struct("doc", "line").alias("keep"), F.col("words").alias("kept_words"))
-    verified = (found.join(bodies, ["doc", "line"]).join(kept, "keep")
+    verified = (found.join(bodies.select("doc", "line", "words"), ["doc", "line"]).join(kept, "keep")
                 .where(within_one_word(F.col("words"), F.col("kept_words")))
                 .select("doc", "line", "keep", F.lit(1).alias("edits")))
     # Copies of a line follow the line that stands for them.
