@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 from eventlake.plans.bronze import REJECTED_VALUES, align_to_schema
 from eventlake.session import Lake
 from eventlake.sinks.tables import replace_table, table_exists
-from eventlake.sources.stage import normalize_path, parquet_footers, schema_report, stage_listing
-from eventlake.sources.tables import FEEDS
+from eventlake.sources.stage import parquet_footers, schema_report, source_path, stage_listing
+from eventlake.sources.tables import FEEDS, table_path
 
 BATCH_COLUMN = "_load_batch"
 # Bookkeeping columns stored with bronze rows and hidden from readers.
@@ -31,6 +32,7 @@ SOURCE_FILE = "_source_file"
 HIDDEN = (BATCH_COLUMN, SOURCE_FILE, REJECTED_VALUES)
 LOADED_SCHEMA = "path string, batch string, rows_loaded bigint, loaded_at timestamp"
 REJECTED_SCHEMA = "path string, batch string, reason string, rows bigint"
+NOT_READABLE = "rows_not_readable"
 
 
 class FeedLoad:
@@ -65,7 +67,25 @@ class FeedLoad:
             raise
 
     def bronze(self, spark: SparkSession) -> DataFrame:
-        return self.stored(spark).drop(*HIDDEN)
+        """The rows of all files that were read whole."""
+        rows = self.stored(spark)
+        if table_exists(spark, self.rejected_log):
+            partly = (spark.read.parquet(self.rejected_log).where(F.col("reason") == NOT_READABLE)
+                      .select(F.col("path").alias(SOURCE_FILE), F.col("batch").alias(BATCH_COLUMN)))
+            rows = rows.join(partly, [SOURCE_FILE, BATCH_COLUMN], "left_anti")
+        return rows.drop(*HIDDEN)
+
+    def rejected(self, spark: SparkSession) -> int:
+        """Rows and values not loaded so far; an unreadable file counts as one until it is repaired."""
+        if not table_exists(spark, self.rejected_log):
+            return 0
+        log = spark.read.parquet(self.rejected_log)
+        values = F.col("reason") == "values_not_convertible"
+        failed = log.where(~values).dropDuplicates(["path"])
+        if table_exists(spark, self.loaded_log):
+            failed = failed.join(spark.read.parquet(self.loaded_log).select("path"), "path", "left_anti")
+        standing = log.where(values).unionByName(failed)
+        return standing.agg(F.sum(F.coalesce("rows", F.lit(1)))).first()[0] or 0
 
 
 def ensure_bronze_table(spark: SparkSession, load: FeedLoad, files: DataFrame) -> None:
@@ -94,14 +114,15 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
               pattern: str = "*.parquet") -> dict:
     """Load new files of one feed into its bronze table; returns load counts.
 
+    ``prefix`` is a file or a folder, read with all folders in it.
+
     Every output of a load (bronze rows, rejected-file log, loaded-file log) is
     stored under the load's batch id, derived from its set of new files, and
     written with dynamic partition overwrite; a load that stops midway is
     redone whole by the next run, and recorded files are never loaded again.
     """
     load = FeedLoad(lake, feed)
-    files = (stage_listing(spark, prefix, pattern).where(F.col("path").endswith(".parquet"))
-             .withColumn("path", normalize_path(F.col("path"))))
+    files = stage_listing(spark, prefix, pattern).where(F.col("path").endswith(".parquet"))
     ensure_bronze_table(spark, load, files)
     if not load.initialized(spark):
         return {"feed": feed, "rows_loaded": 0, "rows_rejected": 0}
@@ -116,53 +137,45 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
     groups = (footers.where(F.col("error").isNull()).groupBy("schema_json")
               .agg(F.sort_array(F.collect_list("path")).alias("paths"))
               .collect())
-    unreadable = {r.path: r.error for r in footers.where(F.col("error").isNotNull()).collect()}
+    unopened = {r.path: r.error for r in footers.where(F.col("error").isNotNull()).collect()}
     expected = {r.path: r.num_rows for r in footers.where(F.col("error").isNull())
                 .select("path", "num_rows").collect()}
     footers.unpersist()
-    batch = hashlib.sha1("\n".join(sorted([*expected, *unreadable])).encode("utf-8")).hexdigest()[:16]
-
-    loaded_rows: dict[str, int] = {}
-    rejected_values: dict[str, int] = {}
-    if groups:
-        parts = []
-        for g in groups:
-            # A file whose data pages cannot be read is skipped here and reported below.
-            raw = spark.read.option("ignoreCorruptFiles", "true").parquet(*g.paths)
-            parts.append(align_to_schema(raw, target)
-                         .withColumn(SOURCE_FILE, normalize_path(F.input_file_name())))
-        batch_rows = parts[0]
-        for p in parts[1:]:
-            batch_rows = batch_rows.unionByName(p)
-        (batch_rows.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN)
-         .parquet(load.table))
-        # Per-file accounting from the stored batch: two narrow columns only.
-        for r in (load.stored(spark).where(F.col(BATCH_COLUMN) == batch)
-                  .groupBy(SOURCE_FILE)
-                  .agg(F.count("*").alias("rows"), F.sum(REJECTED_VALUES).alias("bad"))
-                  .collect()):
-            loaded_rows[r[SOURCE_FILE]] = int(r["rows"])
-            rejected_values[r[SOURCE_FILE]] = int(r["bad"] or 0)
+    batch = hashlib.sha1("\n".join(sorted([*expected, *unopened])).encode("utf-8")).hexdigest()[:16]
+
+    # A file whose data pages cannot be read is skipped here and reported below.
+    reader = lambda: spark.read.option("ignoreCorruptFiles", "true")
+    parts = [reader().parquet(*g.paths) for g in groups]
+    if unopened:
+        # Some stores open for Spark's reader only, so it tries the files that gave no footer.
+        parts.append(reader().schema(target).parquet(*unopened))
+    aligned = [align_to_schema(raw, target).withColumn(SOURCE_FILE, source_path()) for raw in parts]
+    (reduce(DataFrame.unionByName, aligned).withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(load.table))
+    # Per-file accounting from the stored batch: two narrow columns only.
+    stored = {r[SOURCE_FILE]: r for r in load.stored(spark).where(F.col(BATCH_COLUMN) == batch).groupBy(SOURCE_FILE)
+              .agg(F.count("*").alias("rows"), F.sum(REJECTED_VALUES).alias("bad")).collect()}
+    loaded_rows = {path: r["rows"] for path, r in stored.items()}
+    unreadable = {path: error for path, error in unopened.items() if path not in stored}
+    short = {path: n for path, n in expected.items() if loaded_rows.get(path, 0) < n}
+    whole = [path for path in [*expected, *unopened] if path not in short and path not in unreadable]
+    bad_values = {path: stored[path]["bad"] for path in whole if path in stored and stored[path]["bad"]}
 
     rejects = [(path, batch, f"unreadable: {error}", None) for path, error in unreadable.items()]
-    rejects += [(path, batch, "values_not_convertible", n) for path, n in rejected_values.items() if n]
-    short = {path: n - loaded_rows.get(path, 0) for path, n in expected.items()
-             if loaded_rows.get(path, 0) < (n or 0)}
-    rejects += [(path, batch, "rows_not_readable", n) for path, n in short.items()]
+    rejects += [(path, batch, "values_not_convertible", n) for path, n in bad_values.items()]
+    rejects += [(path, batch, NOT_READABLE, n) for path, n in short.items()]
     _write_log(spark, rejects, REJECTED_SCHEMA, load.rejected_log)
-    # Every new file is recorded, unreadable ones with no rows, so none is retried forever.
+    # Only whole files are recorded. The others are tried again by the next run, as they may have been repaired.
     now = dt.datetime.now(dt.timezone.utc)
-    loaded = [(path, batch, loaded_rows.get(path, 0), now) for path in [*expected, *unreadable]]
-    _write_log(spark, loaded, LOADED_SCHEMA, load.loaded_log)
-    return {"feed": feed, "rows_loaded": sum(loaded_rows.values()),
-            "rows_rejected": sum(rejected_values.values()) + len(unreadable) + sum(short.values())}
+    _write_log(spark, [(path, batch, loaded_rows.get(path, 0), now) for path in whole], LOADED_SCHEMA, load.loaded_log)
+    return {"feed": feed, "rows_loaded": sum(loaded_rows.get(path, 0) for path in whole),
+            "rows_rejected": sum(bad_values.values()) + len(unreadable) + sum(short.values())}
 
 
 def bronze_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged event feed into bronze and return the bronze table."""
     lake = Lake(spark, tables_dir)
-    load_feed(spark, lake, "events", tables_dir, f"{FEEDS['events']}.parquet")
+    load_feed(spark, lake, "events", table_path(tables_dir, FEEDS["events"]))
     return FeedLoad(lake, "events").bronze(spark)
 
 
@@ -180,14 +193,10 @@ def bronze_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(spark, tables_dir)
 
     def load_and_count(feed: str, table: str) -> tuple:
-        load_feed(spark, lake, feed, tables_dir, f"{table}.parquet")
+        load_feed(spark, lake, feed, table_path(tables_dir, table))
         load = FeedLoad(lake, feed)
         rows = load.bronze(spark).count()
-        rejected = 0
-        if table_exists(spark, load.rejected_log):
-            rejected = (spark.read.parquet(load.rejected_log)
-                        .agg(F.sum(F.coalesce("rows", F.lit(1)))).first()[0]) or 0
-        return feed, int(rows), int(rejected)
+        return feed, rows, load.rejected(spark)
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         futures = [pool.submit(load_and_count, feed, table) for feed, table in FEEDS.items()]

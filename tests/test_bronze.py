@@ -7,6 +7,7 @@ import pytest
 from eventlake.jobs import bronze as jobs
 from eventlake.jobs import sql as reference_sql
 from eventlake.session import Lake
+from eventlake.sources.uris import arrow_uri
 from tests.conftest import assert_same_rows, duck_query, rows_of, tables
 
 
@@ -117,3 +118,33 @@ def test_file_with_damaged_pages_is_reported_not_fatal(spark, scratch):
     assert reasons == {"b.parquet": "rows_not_readable"}
     assert result["rows_rejected"] == 100
     assert jobs.load_feed(spark, lake, "things", stage)["rows_loaded"] == 0
+
+
+def test_feed_in_a_folder_with_a_space_counts_right(spark, scratch):
+    folder = os.path.join(scratch, "vendor feeds+1")
+    for name in jobs.FEEDS.values():
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    whole_files = jobs.bronze_feed_counts(spark, tables("sf0.001"))
+    assert_same_rows(jobs.bronze_feed_counts(spark, folder), (whole_files.columns, rows_of(whole_files)))
+
+
+def test_repaired_file_loads_on_the_next_run(spark, scratch):
+    stage = _stage(scratch)
+    lake = Lake(spark, stage, root=os.path.join(scratch, "lake"))
+    jobs.load_feed(spark, lake, "things", stage)
+    load = jobs.FeedLoad(lake, "things")
+    assert load.rejected(spark) == 2
+    pq.write_table(pa.table({"id": pa.array([9], pa.int64())}), os.path.join(stage, "b.parquet"))
+    assert jobs.load_feed(spark, lake, "things", stage)["rows_loaded"] == 1
+    assert load.bronze(spark).count() == 6
+    assert load.rejected(spark) == 1
+
+
+@pytest.mark.parametrize("uri, expected", [
+    ("s3a://bucket/a b.parquet", "s3://bucket/a b.parquet"),
+    ("s3://bucket/a", "s3://bucket/a"),
+    ("wasbs://c@account.blob.core.windows.net/a", "abfss://c@account.dfs.core.windows.net/a"),
+    ("dbfs:/mnt/a", "file:///dbfs/mnt/a"),
+    ("hdfs://name/a", "hdfs://name/a")])
+def test_store_addresses_for_arrow(uri, expected):
+    assert arrow_uri(uri) == expected
