@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.stamps import wall_time
+from eventlake.jobs import silver as silver_jobs
 from eventlake.operators.dedup import earliest_copy
 from eventlake.plans import refresh, reports, silver
 from eventlake.session import Lake, ensure_checkpoint_dir
@@ -69,6 +70,25 @@ def fact_refresh_high_water_mark(spark: SparkSession, tables_dir: str,
     return _apply(spark, lake, path, refresh.later_rows(source, target), "high_water_mark")
 
 
+def fact_events_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the events that the stored fact lacks and renew the gold view; returns the inserted rows.
+
+    A fact that doesn't exist yet is built from all events. Events without an id
+    can't be told from stored ones, so only that first build takes them.
+    """
+    lake = Lake(spark, tables_dir)
+    path = lake.path("silver", "fact_events")
+    if not table_exists(spark, path):
+        silver_jobs.gold_events(spark, tables_dir)
+        return spark.read.parquet(path)
+    lst = event_list(spark, tables_dir)
+    source = silver.fact_events(raw_events(spark, tables_dir).where(F.col("uuid").isNotNull()), lst)
+    inserted = _apply(spark, lake, path, refresh.merge_new_rows(source, spark.read.parquet(path)), "merge")
+    types = replace_table(silver.dim_event_types(lst), lake.path("silver", "dim_event_types"))
+    silver_jobs.define_views(spark, tables_dir, spark.read.parquet(path), types)
+    return inserted
+
+
 def refresh_loss_report(spark: SparkSession, tables_dir: str,
                         cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rows the merge refresh would insert and the high-water-mark refresh would miss."""

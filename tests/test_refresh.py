@@ -64,3 +64,17 @@ def test_profile_upsert_keeps_latest_and_is_order_free(spark):
     assert merged == {"u1": "pro", "u2": "free"}
     again = {r.user_id: r.plan for r in jobs.upsert_profiles(older, stored).collect()}
     assert again == merged
+
+
+def test_new_events_reach_the_gold_view_once(spark, scratch):
+    src = tables("sf0.001")
+    raw = spark.read.parquet(f"{src}/export_events.parquet").dropDuplicates(["uuid"]).where("uuid IS NOT NULL")
+    types = spark.read.parquet(f"{src}/event_types.parquet").dropDuplicates(["name"])
+    types.write.parquet(f"{scratch}/event_types.parquet")
+    raw.where("hash(uuid) % 2 = 0").write.parquet(f"{scratch}/export_events.parquet")
+    first = jobs.fact_events_append(spark, scratch).count()
+    raw.where("hash(uuid) % 2 != 0").write.mode("append").parquet(f"{scratch}/export_events.parquet")
+    added = jobs.fact_events_append(spark, scratch).count()
+    assert first and added and first + added == raw.count() == spark.table("gold_events").count()
+    assert jobs.fact_events_append(spark, scratch).count() == 0
+    assert spark.table("gold_events").count() == raw.count()
