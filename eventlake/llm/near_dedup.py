@@ -2,10 +2,12 @@
 
 A document is the set of its word shingles. Several independent orders sort all
 signatures, so similar documents share long label prefixes and stand close
-together. Candidates are the next neighbours in every order that share at least
-``min_depth`` label entries. A sparse region is thereby covered whole, and in a
-dense one only the deepest common prefixes count, so the number of candidates
-grows with the documents, not with their pairs.
+together. The next neighbours in every order that share at least ``min_depth``
+label entries are compared first and make groups. Their number grows with the
+documents, not with their pairs.
+
+Documents that share such a prefix with another group are then joined on their
+rarest shingles. This finds every pair among them, however many are alike.
 
 Candidates are confirmed on the full sets. Documents with equal sets are one
 node throughout, however many there are.
@@ -13,6 +15,7 @@ node throughout, however many there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,7 +74,8 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
                threshold: int) -> DataFrame:
     """Candidate pairs (a, b, votes) of ``nodes`` (key, component, n_shingles, labels) in different components.
 
-    Pairs whose set sizes alone rule out ``threshold`` percent in common are left out.
+    Pairs whose set sizes alone rule out ``threshold`` percent in common are left out,
+    except next neighbours: every node that shares a prefix with another is in a pair.
 
     The sorted orders are range-partitioned, which also splits a region of very
     many alike documents. The few rows at the ends of the partitions are
@@ -100,8 +104,9 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
             for step in range(1, min(reach, rows.num_rows - 1) + 1):
                 same = (tree[step:] == tree[:-step]) & (label[step:] == label[:-step]).all(axis=1)
                 same &= group[step:] != group[:-step]
-                one, other = size[step:], size[:-step]
-                same &= 100 * np.minimum(one, other) >= threshold * np.maximum(one, other)
+                if step > 1:
+                    one, other = size[step:], size[:-step]
+                    same &= 100 * np.minimum(one, other) >= threshold * np.maximum(one, other)
                 first = np.flatnonzero(same)
                 first = first[first + step >= fresh]
                 if len(first):
@@ -163,8 +168,62 @@ def likeliest(pairs: DataFrame, count: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def apart(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
+    """(key, component) of the nodes that share a prefix with nodes of other components."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
+                         lambda t: F.xxhash64(t, F.col("labels").substr(t * (2 * depth) + 1, F.lit(2 * min_depth))))
+    rows = nodes.select("key", "component", F.explode(starts).alias("prefix"))
+    mixed = (rows.groupBy("prefix").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where(F.col("least") != F.col("most")).select("prefix"))
+    return rows.join(mixed, "prefix", "left_semi").select("key", "component").distinct()
+
+
+def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (key, component) in different components, with every one that meets ``threshold``.
+
+    Two sets of n and m shingles that do so share at least threshold * (n + m) /
+    (100 + threshold). With all shingles in one order, the rarest first, their
+    first common one has that many at or after it in both sets. So a set is
+    listed under its first shingles only, and apart for each size of the other
+    set, in steps of about five percent.
+    """
+    step = math.log(1.05)
+    size_class = lambda n: F.floor(F.log(n.cast("double")) / step).cast("int")
+    words = sets.join(nodes, "key").select("key", "component", F.size("shingles").alias("n"),
+                                           F.explode("shingles").alias("shingle"))
+    common = (words.groupBy("shingle", "component").count().groupBy("shingle").agg(F.count("*").alias("df"))
+              .where("df > 1"))
+    # Shingles of one component only come first of all and match nothing, so their number is enough.
+    ranked = (words.join(common, "shingle").groupBy("key", "component", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("shared"))
+              .select("key", "component", "n", F.posexplode("shared.shingle").alias("at", "shingle"),
+                      (F.col("n") - F.size("shared")).alias("alone")))
+    left = F.col("n") - F.col("alone") - F.col("at")  # shingles from this one on
+    own = size_class(F.col("n"))
+    # The other set has at most this many shingles, and no fewer than the threshold allows.
+    most = F.least(F.floor(left * (100 + threshold) / threshold) - F.col("n"), F.floor(F.col("n") * 100 / threshold))
+    least = F.ceil(F.col("n") * threshold / 100)
+    lists = (ranked.where(most >= least)
+             .select("key", "component", "n", left.cast("int").alias("left"), "shingle", own.alias("own"),
+                     F.explode(F.sequence(size_class(least), size_class(most))).alias("other"))
+             .select("key", "component", "n", "left",
+                     F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list")))
+    lists = checkpointed(lists)
+    # The largest component of a list isn't compared with itself.
+    largest = (lists.groupBy("list", "component").agg(F.count("*").alias("n"))
+               .groupBy("list").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
+    side = lambda key: [F.col("key").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in ("component", "n", "left"))]
+    few = lists.join(largest, "list").where(F.col("component") != F.col("largest")).select("list", "largest", *side("a"))
+    enough = (100 + threshold) * F.least("left_a", "left_b") >= threshold * (F.col("n_a") + F.col("n_b"))
+    once = (F.col("component_b") == F.col("largest")) | (F.col("a") < F.col("b"))
+    return (few.join(lists.select("list", *side("b")), "list")
+            .where((F.col("component_a") != F.col("component_b")) & enough & once)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
-                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 16) -> DataFrame:
+                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 3) -> DataFrame:
     """Every row's key, set size, group and whether it is the one that stays.
 
     Texts are lower-cased (A to Z) and split at ASCII white space. Two documents
@@ -182,19 +241,18 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     nodes = checkpointed(filled.groupBy("digest").agg(F.min(F.struct("key", "n_shingles", "labels")).alias("least"))
                          .select("digest", "least.*"))
     current = nodes.select("key", F.col("key").alias("component"), "n_shingles", "labels")
-    # Near neighbours make groups first. The second search passes over a document's own group and so gets farther.
-    sets = links = groups = None
-    for search in (3, reach):
-        pairs = checkpointed(neighbours(current, trees, depth, min_depth, search, threshold))
-        if sets is None:
-            close = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-            sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
-            current = checkpointed(current.join(close, "key", "left_semi"))
-        found = confirmed(pairs if search == reach else likeliest(pairs, 4), sets, threshold)
-        links = checkpointed(links.unionByName(found) if links else found)
-        groups = checkpointed(connected_components(links, "a", "b"))
-        current = (current.drop("component").join(groups.withColumnRenamed("node", "key"), "key", "left")
-                   .withColumn("component", F.coalesce("component", "key")))
+    # Near neighbours make groups first, so that the exact join compares only what is still apart.
+    pairs = checkpointed(neighbours(current, trees, depth, min_depth, reach, threshold))
+    close = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
+    links = checkpointed(confirmed(likeliest(pairs, 4), sets, threshold))
+    groups = checkpointed(connected_components(links, "a", "b"))
+    current = (current.drop("component").join(close, "key", "left_semi")
+               .join(groups.withColumnRenamed("node", "key"), "key", "left")
+               .withColumn("component", F.coalesce("component", "key")))
+    rest = checkpointed(rare_pairs(checkpointed(apart(current, trees, depth, min_depth)), sets, threshold))
+    links = links.unionByName(confirmed(rest, sets, threshold))
+    groups = checkpointed(connected_components(links, "a", "b"))
 
     named = (nodes.select("digest", F.col("key").alias("node")).join(groups, "node", "left")
              .select("digest", F.coalesce("component", "node").alias("component")))

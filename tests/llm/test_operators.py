@@ -95,6 +95,17 @@ def test_near_groups_equal_all_pairs(odd_docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_pairs_are_found_among_many_alike(spark):
+    """Documents with one long passage in common, 73.5 percent alike; some pairs have four more words in common."""
+    passage, rows, half = " ".join(f"p{i}" for i in range(204)), [], 600
+    for i in range(2 * half):
+        same = 4 if i % 5 == 0 else 0
+        tail = [f"s{i % half}x{j}" for j in range(same)] + [f"o{i}x{j}" for j in range(36 - same)]
+        rows.append((i, f"{passage} {' '.join(tail)}"))
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: i % half if i % 5 == 0 else i for i in range(2 * half)}
+
+
 def test_exact_groups(odd_docs, texts):
     rows = exact_dedup.exact_groups(odd_docs, fan_in=2).collect()
     for r in rows:
