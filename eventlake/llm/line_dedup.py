@@ -29,8 +29,8 @@ def normal_line(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def _places(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """Every line with ``min_words`` words or more: where it is and what identifies it.
+def _places(docs: DataFrame, key: str, text: str, min_words: int, min_chars: int) -> DataFrame:
+    """Every line with ``min_chars`` characters or ``min_words`` words: where it is and what identifies it.
 
     ``head`` and ``tail`` are the hashes of its two halves. ``other`` is that of
     the one half that is a word shorter when the line is met by a shorter one.
@@ -40,7 +40,7 @@ def _places(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
     lines = lines.withColumn("n", F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit(""))) + 1)
     part = lambda count: F.xxhash64(F.call_function("substring_index", "body", F.lit(" "), count))
     half = F.shiftright("n", 1)
-    return (lines.where(F.col("n") >= min_words)
+    return (lines.where((F.length("body") >= min_chars) | (F.col("n") >= min_words))
             .select("doc", "line", "n", part(half).alias("head"), part(half - F.col("n")).alias("tail"),
                     part(F.when(F.col("n") % 2 == 0, half - 1).otherwise(-half)).alias("other")))
 
@@ -95,22 +95,25 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (a == b) | (rest(a, 1) == rest(b, 1)) | (rest(a, 1) == rest(b, 0)) | (rest(a, 0) == rest(b, 1))
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 8,
+                   min_chars: int = 8) -> DataFrame:
     """Every line that repeats an earlier one: (key, line, keep_id, keep_line, edits).
 
     Lines are numbered from 0; earlier means a smaller key, then a smaller
-    number. ``edits`` is 0 for equal lines and 1 for near ones. Lines with fewer
-    than ``min_words`` words recur by chance and are left alone. Null and empty
-    texts have no such lines. Keys are taken as unique.
+    number. ``edits`` is 0 for equal lines and 1 for near ones. Equal lines count
+    from ``min_chars`` characters on, so that scripts without spaces are treated
+    alike; shorter ones, such as brackets and rules, belong to the form of a text.
+    Near lines need ``min_words`` words, as one word changes too much of a shorter
+    line. Null and empty texts have no such lines. Keys are taken as unique.
     """
-    places = checkpointed(_places(docs, key, text, min_words))
+    places = checkpointed(_places(docs, key, text, min_words, min_chars))
     at = F.struct("doc", "line")
     groups = checkpointed(places.groupBy("n", "head", "tail", "other")
                           .agg(F.min(at).alias("keep"), F.count("*").alias("copies")))
     equal = (places.join(groups.where("copies > 1").select("n", "head", "tail", "keep"), ["n", "head", "tail"])
              .where(at != F.col("keep")).select("doc", "line", "keep", F.lit(0).alias("edits")))
 
-    halves = groups.select("keep", F.posexplode(_halves()).alias("side", "half"))
+    halves = groups.where(F.col("n") >= min_words).select("keep", F.posexplode(_halves()).alias("side", "half"))
     shared = checkpointed(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"))
     near = (halves.join(shared, "half", "left_semi").groupBy("keep")
             .agg(F.bool_or(F.col("side") % 2 == 0).alias("head"), F.bool_or(F.col("side") % 2 == 1).alias("tail"))

@@ -134,6 +134,13 @@ def test_repeated_lines_equal_all_pairs(odd_docs, texts):
     assert {r.doc_id for r in left.collect()} >= {0, 1, 2, 3, 6}
 
 
+def test_short_equal_lines_repeat(spark):
+    rows = [(1, "Subscribe to our weekly news letter\n}\n今天的天气非常好我们去公园"), (2, "今天的天气非常好我们去公园\n}"),
+            (3, "subscribe to our weekly news letter\nSubscribe to our monthly news letter")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(2, 0, 1, 2, 0), (3, 0, 1, 0, 0)}
+
+
 def test_one_changed_word_is_found_at_every_place(spark):
     rows, number = [], 0
     for n in (8, 9, 16, 17):
