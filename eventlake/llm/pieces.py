@@ -1,13 +1,15 @@
 """SentencePiece encoding with merge-dropout, and decoding.
 
 A merge-type model joins neighbouring symbols, the best-ranked pair first. With
-dropout, each candidate merge may be skipped. A keyed hash of the seed, the word,
-its document's variant and the place in the word decides this, so another seed
-gives other segmentations of the same text and the same seed gives the same ones,
-also after a lost task is run again. Every segmentation decodes to the text.
+dropout, each candidate merge may be skipped. A keyed hash of the seed, the
+document, the word's place in it and the place in the word decides this. So every
+occurrence of a word draws anew, another seed gives other segmentations, and the
+same seed gives the same ones, also after a lost task is run again. Every
+segmentation decodes to the text.
 
 The distinct words of a chunk are merged all at once, one step of each word's
-agenda at a time.
+agenda at a time. Occurrences that skip one of these merges are merged again on
+their own; the others share the result.
 """
 
 from __future__ import annotations
@@ -69,13 +71,14 @@ class Pieces:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.ranks[at], NONE)
 
-    def merge(self, symbols: np.ndarray, word: np.ndarray, salt: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, symbols: np.ndarray, word: np.ndarray, salt: np.ndarray | None = None, dropout: float = 0.0,
+              seen: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all words, and the word of each.
 
         ``word`` numbers the word of each symbol in ascending order; ``salt`` is
-        the hash key of each word.
+        the hash key of each word. ``seen`` receives the word and the mark of
+        every candidate merge.
         """
-        limit = np.uint64(int(dropout * (2**64 - 1)))
         place = np.arange(len(symbols), dtype=np.int64)
         place -= np.repeat(place[_begins(word)], np.diff(np.append(_begins(word), len(word))))
 
@@ -86,9 +89,12 @@ class Pieces:
             inner[inner] = word[at[inner]] == word[at[inner] + 1]
             own = at[inner]
             rank = self._rank(symbols[own], symbols[own + 1])
-            if dropout:
-                chance = mixed(salt[word[own]] + place[own].astype(np.uint64) * STEP + rank.astype(np.uint64))
-                rank = np.where(chance < limit, NONE, rank)
+            if dropout or seen is not None:
+                mark = place[own].astype(np.uint64) * STEP + rank.astype(np.uint64)
+                if seen is not None:
+                    seen.append((word[own][rank != NONE], mark[rank != NONE]))
+                if dropout:
+                    rank = np.where(_skipped(salt[word[own]] + mark, dropout), NONE, rank)
             out[inner] = rank
             return out
 
@@ -123,7 +129,7 @@ class Pieces:
         return np.concatenate(pieces)[order], word[order]
 
     def encode(self, chunk: Chunk, salt: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all texts in a row, and how many each text has. ``salt`` is a key per text."""
+        """The pieces of all texts in a row, and how many each text has. ``salt`` is a hash key per text."""
         data = chunk.data
         starts = (data & 0xC0) != 0x80
         at = chunk.characters
@@ -146,17 +152,34 @@ class Pieces:
         opening[filled] = True
         opening = opening[start]
         doc = chunk.doc_of(start)
-        key = mixed(chunk.span_hash(start, end) + opening.astype(np.uint64)) + salt[doc]
-        key, index, which = np.unique(key, return_index=True, return_inverse=True)
-
-        size = before[end[index]] - before[start[index]]
-        symbols = symbol[is_symbol][gathered(before[start[index]], size)]
-        word = np.repeat(np.arange(len(index)), size)
-        extra = np.flatnonzero(opening[index])
-        place = (np.cumsum(size) - size)[extra]
-        symbols, word = np.insert(symbols, place, self.characters[32]), np.insert(word, place, extra)
-        pieces, word = self.merge(symbols.astype(np.int32), word, key, dropout)
+        key = mixed(chunk.span_hash(start, end) + opening.astype(np.uint64))
+        _, index, which = np.unique(key, return_index=True, return_inverse=True)
+
+        def spelt_out(index):
+            """The symbols of the words at ``index``, and the word of each."""
+            size = before[end[index]] - before[start[index]]
+            symbols = symbol[is_symbol][gathered(before[start[index]], size)]
+            word = np.repeat(np.arange(len(index)), size)
+            extra = np.flatnonzero(opening[index])
+            place = (np.cumsum(size) - size)[extra]
+            return np.insert(symbols, place, self.characters[32]).astype(np.int32), np.insert(word, place, extra)
+
+        seen = [] if dropout else None
+        pieces, word = self.merge(*spelt_out(index), seen=seen)
         size = np.bincount(word, minlength=len(index))
+        if seen:
+            key = mixed(salt[doc] + (start - chunk.bounds[doc]).astype(np.uint64) * STEP)
+            of, mark = (np.concatenate(x) for x in zip(*seen))
+            order = np.argsort(of, kind="stable")
+            count = np.bincount(of, minlength=len(index))
+            marks = mark[order][gathered((np.cumsum(count) - count)[which], count[which])]
+            owner = np.repeat(np.arange(len(which)), count[which])
+            own = np.unique(owner[_skipped(key[owner] + marks, dropout)])
+            if len(own):
+                more, word = self.merge(*spelt_out(own), key[own], dropout)
+                which[own] = len(index) + np.arange(len(own))
+                pieces = np.concatenate([pieces, more])
+                size = np.concatenate([size, np.bincount(word, minlength=len(own))])
         pieces = pieces[gathered((np.cumsum(size) - size)[which], size[which])]
         return pieces, np.bincount(doc, weights=size[which], minlength=chunk.size).astype(np.int64)
 
@@ -171,6 +194,10 @@ class Pieces:
         return np.delete(text, first), total[bounds[1:]] - total[bounds[:-1]] - (counts > 0)
 
 
+def _skipped(key: np.ndarray, dropout: float) -> np.ndarray:
+    return mixed(key) < np.uint64(int(dropout * (2**64 - 1)))
+
+
 def _begins(word: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(word, prepend=-1))
 
@@ -194,14 +221,14 @@ def _code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def encode(docs: DataFrame, model: Pieces, keys: list[str], text: str = "text", dropout: float = 0.1, seed: int = 0,
-           variants: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model: Pieces, keys: list[str], text: str = "text", dropout: float = 0.1,
+           seed: int = 0) -> DataFrame:
     """``keys``, the pieces of each text, their number and whether they decode to it.
 
     ``dropout`` is the chance of a merge to be skipped; 0 gives the model's usual
-    segmentation. A word has up to ``variants`` segmentations for one seed; which
-    of them a text shows follows from a hash of the whole text. Null and empty
-    texts have no pieces.
+    segmentation. Every occurrence of a word draws its own skips, which follow from
+    the seed, the row's ``keys`` and the place in the text. Null and empty texts
+    have no pieces.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -210,9 +237,9 @@ def encode(docs: DataFrame, model: Pieces, keys: list[str], text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
+            row = batch.column(1).to_numpy().view(np.uint64)
             for chunk in chunks(batch.column(0)):
-                variant = mixed(chunk.span_hash(chunk.bounds[:-1], chunk.bounds[1:])) % np.uint64(variants)
-                salt = mixed(variant + np.uint64(seed % 2**32) * STEP)
+                salt = mixed(row[chunk.rows] + np.uint64(seed % 2**32) * STEP)
                 pieces, counts = model.encode(chunk, salt, dropout)
                 back, sizes = model.decode(pieces, counts)
                 right = sizes == np.diff(chunk.bounds)
@@ -221,11 +248,11 @@ def encode(docs: DataFrame, model: Pieces, keys: list[str], text: str = "text",
                     right = wrong[chunk.bounds[1:]] == wrong[chunk.bounds[:-1]]
                 bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c[chunk.rows] for c in batch.columns[1:]), pa.ListArray.from_arrays(bounds, pieces),
+                    [*(c[chunk.rows] for c in batch.columns[2:]), pa.ListArray.from_arrays(bounds, pieces),
                      pa.array(counts), pa.array(right)], [*keys, "pieces", "n_pieces", "lossless"])
 
-    own = docs.select(F.col(text).alias("_text"), *keys)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields[1:])
+    own = docs.select(F.col(text).alias("_text"), F.xxhash64(*(keys or [text])).alias("_row"), *keys)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields[2:])
     return own.mapInArrow(run, f"{schema}, pieces array<int>, n_pieces bigint, lossless boolean".lstrip(", "))
 
 

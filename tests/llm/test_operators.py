@@ -170,6 +170,17 @@ def test_pieces_equal_the_library_and_decode(odd_docs, texts):
     assert first != {r.doc_id: r.pieces for r in other.collect()}
 
 
+def test_every_occurrence_draws_its_own_skips(spark):
+    model = pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.createDataFrame([(i, "national " * 500) for i in range(2)], "doc_id long, text string")
+    plain, = {tuple(r.pieces[:1]) for r in pieces.encode(docs, model, ["doc_id"], dropout=0.0).collect()}
+    one, other = (r.pieces for r in pieces.encode(docs, model, ["doc_id"]).orderBy("doc_id").collect())
+    assert one != other
+    for ids in (one, other):
+        assert 100 < ids.count(plain[0]) < 499
+        assert len(set(ids)) > 10
+
+
 def test_token_files_round_trip(spark, odd_docs, texts, scratch):
     from tokenizers import Tokenizer
 
