@@ -46,6 +46,25 @@ SENTENCES = {
     "gpl-3-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                    "General Public License as published by the Free Software Foundation, either version 3 of the "
                    "License, or (at your option) any later version.",
+    **{f"{name}-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                        f"{kind} General Public License as published by the Free Software Foundation, either version "
+                        f"{version} of the License, or (at your option) any later version."
+       for name, kind, version in (("lgpl-2.1", "Lesser", "2.1"), ("lgpl-3", "Lesser", "3"), ("agpl-3", "Affero", "3"))},
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                  "rights to this work.",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                      "neighboring rights to this software to the public domain worldwide.",
+    "epl-1-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   "License v1.0",
+    "epl-2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   "License v2.0",
+    "bsl-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                 "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                 "display, distribute, execute, and transmit the Software, and to prepare derivative works of the "
+                 "Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the "
+                 "following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "mpl-2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
@@ -63,6 +82,13 @@ NAMES = {
     "GNU Lesser General Public License, version 3": "LGPL-3.0",
     "GNU Affero General Public License, version 3": "AGPL-3.0",
     "Mozilla Public License, version 2.0": "MPL-2.0",
+    "GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+    "CC0 1.0": "CC0-1.0",
+    "CC0 1.0 Universal": "CC0-1.0",
+    "Eclipse Public License v1.0": "EPL-1.0",
+    "Eclipse Public License v2.0": "EPL-2.0",
+    "Boost Software License, Version 1.0": "BSL-1.0",
+    "zlib License": "Zlib",
     **{f"CC {kind} {version}": f"CC-{kind}-{version}" for version in ("3.0", "4.0")
        for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
 }
@@ -91,13 +117,40 @@ RULES = (
     Rule("GPL-3.0", ("gpl-3-terms",)),
     Rule("MPL-2.0", ("mpl-2-terms",)),
     Rule("Unlicense", ("unlicense",)),
+    Rule("LGPL-2.1", ("lgpl-2.1-terms",)),
+    Rule("LGPL-3.0", ("lgpl-3-terms",)),
+    Rule("AGPL-3.0", ("agpl-3-terms",)),
+    Rule("CC0-1.0", ("cc0-waiver",)),
+    Rule("CC0-1.0", ("cc0-dedication",)),
+    Rule("EPL-1.0", ("epl-1-terms",)),
+    Rule("EPL-2.0", ("epl-2-terms",)),
+    Rule("BSL-1.0", ("bsl-grant",)),
+    Rule("Zlib", ("zlib-grant",)),
     *(Rule(license, (f"notice-{license}",)) for license in dict.fromkeys(NAMES.values())),
 )
 
 #: Every known sentence has one of these.
-ANCHORS = ("license", "permission", "redistribution", "software", "cc by")
+ANCHORS = ("license", "permission", "redistribution", "software", "cc by", "cc0", "neighboring")
 
 _APART = r"[^a-z0-9.+-]+"
+
+
+def _spaced(pattern: str) -> str:
+    """``pattern`` with any punctuation and line breaks between its words, whatever their case."""
+    return "(?is)" + pattern.replace(" ", r"[^a-z0-9]+")
+
+
+#: Sentences that name an owner, a program or a place, and how they read without it. Names may contain full stops.
+NAMED = (
+    (_spaced(r"\bneither the names? of .{1,300}? nor the names of (?:its |their |the |any )?contributors\b"),
+     "Neither the name of the copyright holder nor the names of its contributors"),
+    (_spaced(r"\bthe names? of .{1,300}? may not be used to endorse or promote products derived from this software "
+             r"without specific prior written permission\b"), SENTENCES["bsd-names"]),
+    (_spaced(r"\bis free software you can redistribute it\b"), ". This program is free software: you can redistribute it"),
+    (_spaced(r"\bto the extent possible under law .{1,300}? waived all copyright and related or neighboring rights to "
+             r"[^\n.]{1,300}"), SENTENCES["cc0-waiver"]),
+    (_spaced(r"\beclipse public license (?:v|version )?([12])\.0\b"), "Eclipse Public License v$1.0. "),
+)
 _END = r"(?<=[.!?])\s+|\n\s*\n"
 
 
@@ -132,10 +185,14 @@ def scan(docs: DataFrame, keys: list[str], text: str = "text", rules: tuple[Rule
     unlicensed texts have empty arrays.
     """
     lower = F.lower(F.col("_text"))
+    plain = F.col("_text")
+    for pattern, general in NAMED:
+        plain = F.regexp_replace(plain, F.lit(pattern), F.lit(general))
     likely = F.coalesce(F.greatest(*(lower.contains(a) for a in ANCHORS)), F.lit(False))
     lines = F.flatten(F.transform(F.split("_text", "\n"), _identifiers))
     found = (docs.select(*keys, F.col(text).alias("_text"))
              .withColumn("_likely", likely)
+             .withColumn("_text", F.when(F.col("_likely"), plain))
              .withColumn("sentences", F.when(F.col("_likely"), F.array(_identifiers(F.col("_text")), lines))
                          .otherwise(F.array(F.array().cast("array<string>")))))
     shown = lambda ids: F.concat(F.lit(";"), F.array_join(ids, ";;"), F.lit(";"))

@@ -230,6 +230,26 @@ def test_licenses(spark):
     assert all(r.licenses == r.want for r in found.collect())
 
 
+def test_licenses_that_name_someone(spark):
+    """The owners and programs are made up."""
+    bsd = [licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    gnu = ("{} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} General Public License as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
+    waived = "To the extent possible under law, J. Doe Inc. has waived all copyright and related or neighboring rights to Tool."
+    rows = [("\n\n".join(bsd).replace("the copyright holder", "Example Inc."), "BSD-3-Clause"),
+            ("\n\n".join([*bsd[:3], "The name of the author may not be used to endorse or promote products derived from this "
+                          "software without specific prior written permission."]), "BSD-3-Clause"),
+            ("\n\n".join(bsd[:3]), "BSD-2-Clause"),
+            (gnu.format("This library", ";", "Lesser", ";", "2.1"), "LGPL-2.1"), (gnu.format("Tool", ":", "Lesser", ",", "3"), "LGPL-3.0"),
+            (gnu.format("Tool", ":", "Affero", ",", "3"), "AGPL-3.0"), (waived, "CC0-1.0"),
+            ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\n"
+             "which is available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
+            ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+            (licenses.SENTENCES["bsl-grant"], "BSL-1.0"), (licenses.SENTENCES["zlib-grant"] + "\n\n1. The origin", "Zlib")]
+    found = licenses.scan(spark.createDataFrame(rows, "text string, want string"), ["want"]).collect()
+    assert [r.licenses for r in found] == [[r.want] for r in found]
+
+
 def test_models_know_held_out_documents(spark):
     folder = tables("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
