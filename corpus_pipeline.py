@@ -38,9 +38,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by the target weights of their sources, each at most once."""
-    chosen = mixture.mixed(docs, document_levels(), word_count(F.col("text")), epochs=1)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Choose documents by the target weights of their sources; one that is read in several epochs stands there as often."""
+    chosen = mixture.mixed(docs, document_levels(), word_count(F.col("text")))
+    return docs.join(chosen.select("doc_id"), "doc_id").select(*docs.columns)
 
 
 def subword_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

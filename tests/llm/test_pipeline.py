@@ -1,6 +1,9 @@
 """The corpus pipeline keeps clean documents and its stages take effect."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from eventlake.llm import jobs
 from eventlake.session import checkpointed
 from tests.conftest import tables
 
@@ -16,3 +19,12 @@ def test_stages_reduce_the_corpus(spark):
     result = corpus_pipeline.run(spark, folder)
     assert 0 < result.count() < docs.count()
     assert result.where("not lossless").count() == 0
+
+
+def test_small_sources_are_read_more_than_once(spark):
+    rows = [(i, "one two three four", "en" if i else "de", "web") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.source_mixture(spark, docs, "")
+    assert mixed.where("lang = 'de'").count() > 1
+    words = mixed.agg(F.sum(jobs.word_count(F.col("text")))).first()[0]
+    assert abs(words - 0.8 * 800) <= 8
