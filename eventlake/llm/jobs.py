@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import (exact_dedup, language, licenses, line_dedup, mixture, near_dedup, perplexity, pieces, quality,
-                           token_files)
+from eventlake.llm import (exact_dedup, language, licenses, line_dedup, main_text, mixture, near_dedup, perplexity,
+                           pieces, quality, token_files)
 from eventlake.session import Lake
 from eventlake.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def token_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write(read_table(spark, sf_dir, "documents"), path,
                       os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.document_spans(token_files.read(spark, path))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_table(spark, sf_dir, "pages"), ["page_id", "url"])
