@@ -6,8 +6,9 @@ together. The next neighbours in every order that share at least ``min_depth``
 label entries are compared first and make groups. Their number grows with the
 documents, not with their pairs.
 
-Documents that share such a prefix with another group are then joined on their
-rarest shingles. This finds every pair among them, however many are alike.
+Documents that share such a prefix with another group are then compared with the
+most typical members of the largest one. Those that are still apart are joined on
+their rarest shingles. This finds every pair among them, however many are alike.
 
 Candidates are confirmed on the full sets. Documents with equal sets are one
 node throughout, however many there are.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.textarrays import LOWER, Words, chunks, mixed
@@ -135,20 +136,17 @@ def neighbours(nodes: DataFrame, trees: int, depth: int, min_depth: int, reach:
 
 
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The shingles of every (key, text) row as an array of 32-bit hashes.
-
-    Two sets of a thousand shingles have a false match about once in 4,000 pairs.
-    """
+    """The shingles of every (key, text) row as an array of 64-bit hashes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1), LOWER):
                 doc, value = Words(chunk).shingles(shingle)
                 bounds = np.searchsorted(doc, np.arange(chunk.size + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[chunk.rows], pa.ListArray.from_arrays(bounds, (value >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    [batch.column(0)[chunk.rows], pa.ListArray.from_arrays(bounds, value.view(np.int64))],
                     ["key", "shingles"])
 
-    return docs.mapInArrow(sets, f"{_typed(docs, 'key')}, shingles array<int>")
+    return docs.mapInArrow(sets, f"{_typed(docs, 'key')}, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -168,11 +166,38 @@ def likeliest(pairs: DataFrame, count: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def apart(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
-    """(key, component) of the nodes that share a prefix with nodes of other components."""
+def prefixes(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
+    """(key, component, prefix): the start of every node's label in each tree."""
     starts = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
                          lambda t: F.xxhash64(t, F.col("labels").substr(t * (2 * depth) + 1, F.lit(2 * min_depth))))
-    rows = nodes.select("key", "component", F.explode(starts).alias("prefix"))
+    return nodes.select("key", "component", F.explode(starts).alias("prefix"))
+
+
+def typical_pairs(nodes: DataFrame, trees: int, depth: int, min_depth: int, count: int) -> DataFrame:
+    """Candidate pairs (a, b): nodes with the ``count`` most typical members of a component that they are not in.
+
+    A node is paired with the component that has most members at a prefix it shares. A
+    member is the more typical, the more nodes share its prefixes. Most nodes at the edge of
+    a large component are like one of its typical members, so few are left to compare with all.
+    """
+    rows = checkpointed(prefixes(nodes, trees, depth, min_depth))
+    sizes = rows.groupBy("prefix", "component").agg(F.count("*").alias("n"))
+    crowds = (sizes.groupBy("prefix").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                          F.sum("n").alias("n"), F.count("*").alias("components")).where("n > 1"))
+    crowds = checkpointed(crowds)
+    rank = Window.partitionBy("component").orderBy(F.desc("shared"), "key")
+    typical = (rows.join(crowds, "prefix").groupBy("key", "component").agg(F.sum("n").alias("shared"))
+               .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= count)
+               .select(F.col("component").alias("largest"), F.col("key").alias("typical")))
+    outside = (rows.join(crowds.where("components > 1"), "prefix").where(F.col("component") != F.col("largest"))
+               .select("key", "largest").distinct())
+    return (outside.join(typical, "largest")
+            .select(F.least("key", "typical").alias("a"), F.greatest("key", "typical").alias("b")).distinct())
+
+
+def apart(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
+    """(key, component) of the nodes that share a prefix with nodes of other components."""
+    rows = prefixes(nodes, trees, depth, min_depth)
     mixed = (rows.groupBy("prefix").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where(F.col("least") != F.col("most")).select("prefix"))
     return rows.join(mixed, "prefix", "left_semi").select("key", "component").distinct()
@@ -222,8 +247,15 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the component that each is in over ``links``."""
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
+    return nodes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
-                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 3) -> DataFrame:
+                trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 3,
+                typical: int = 4) -> DataFrame:
     """Every row's key, set size, group and whether it is the one that stays.
 
     Texts are lower-cased (A to Z) and split at ASCII white space. Two documents
@@ -246,10 +278,11 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     close = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
     links = checkpointed(confirmed(likeliest(pairs, 4), sets, threshold))
-    groups = checkpointed(connected_components(links, "a", "b"))
-    current = (current.drop("component").join(close, "key", "left_semi")
-               .join(groups.withColumnRenamed("node", "key"), "key", "left")
-               .withColumn("component", F.coalesce("component", "key")))
+    close = current.drop("component").join(close, "key", "left_semi")
+    current = checkpointed(_grouped(close, links))
+    more = checkpointed(typical_pairs(current, trees, depth, min_depth, typical))
+    links = checkpointed(links.unionByName(confirmed(more, sets, threshold)))
+    current = _grouped(close, links)
     rest = checkpointed(rare_pairs(checkpointed(apart(current, trees, depth, min_depth)), sets, threshold))
     links = links.unionByName(confirmed(rest, sets, threshold))
     groups = checkpointed(connected_components(links, "a", "b"))
