@@ -69,9 +69,8 @@ def subword_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def word_count(text: Column) -> Column:
-    """Words between white space; 0 for a null or blank text."""
-    plain = F.trim(F.translate(F.coalesce(text, F.lit("")), "\n\t\r", "   "))
-    return F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
+    """Words between ASCII white space; 0 for a null or blank text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]++"))
 
 
 def document_levels() -> list[Column]:
@@ -79,10 +78,18 @@ def document_levels() -> list[Column]:
     return [F.when(F.length("text") >= 2000, "long").otherwise("short"), F.col("lang"), F.col("source")]
 
 
+# Target shares: more long-form text than there is, and a fixed share for each language. Sources
+# within a language follow their size.
+FORM_SHARES = {"long": 0.7, "short": 0.3}
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.1}
+DOCUMENT_WEIGHTS = {(form,): share for form, share in FORM_SHARES.items()} | {
+    (form, lang): share for form in FORM_SHARES for lang, share in LANGUAGE_SHARES.items()}
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents to read, and how often, for the target weights of their sources."""
     docs = read_table(spark, sf_dir, "documents")
-    return mixture.mixed(docs, document_levels(), word_count(F.col("text")))
+    return mixture.mixed(docs, document_levels(), word_count(F.col("text")), weights=DOCUMENT_WEIGHTS)
 
 
 def token_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,12 +35,20 @@ def shared_out(budget: float, weights: dict, limits: dict) -> dict:
     return out
 
 
+def target_shares(siblings: list[tuple], totals: dict, weights: dict, temperature: float) -> dict[tuple, float]:
+    """The share of each sibling: its weight, or its part of what the weights leave."""
+    size = {c: totals[c] ** temperature for c in siblings if c not in weights}
+    # Never quite nothing, so that those without a weight can take what the others can't use.
+    left = max(1 - sum(weights[c] for c in siblings if c in weights), 1e-9)
+    return {c: weights[c] if c in weights else left * size[c] / sum(size.values()) for c in siblings}
+
+
 def leaf_budgets(supply: dict[tuple, int], budget: float, weights: dict[tuple, float], epochs: int,
                  temperature: float) -> dict[tuple, float]:
     """Tokens to take from each leaf. Keys are paths from the root.
 
-    ``weights`` may give any node a weight among its siblings; the others weigh
-    their supply to the power of ``temperature``.
+    ``weights`` may give any node its target share among its siblings. The others
+    divide what is left, by their supply to the power of ``temperature``.
     """
     depth = len(next(iter(supply), ()))
     totals: dict[tuple, int] = {}
@@ -55,7 +63,7 @@ def leaf_budgets(supply: dict[tuple, int], budget: float, weights: dict[tuple, f
     for level in range(depth):
         for node in [p for p in out if len(p) == level]:
             own = [c for c in children[node] if totals[c]]
-            out |= shared_out(out[node], {c: weights.get(c, totals[c] ** temperature) for c in own},
+            out |= shared_out(out[node], target_shares(own, totals, weights, temperature),
                               {c: epochs * totals[c] for c in own})
     return {path: out.get(path, 0.0) for path in supply}
 
