@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from eventlake.plans.bronze import REJECTED_VALUES, align_to_schema
 from eventlake.session import Lake
-from eventlake.sinks.tables import replace_table, table_exists
+from eventlake.sinks.tables import folder_exists, replace_table
 from eventlake.sources.stage import parquet_footers, schema_report, source_path, stage_listing
 from eventlake.sources.tables import FEEDS, table_path
 
@@ -47,7 +47,7 @@ class FeedLoad:
         self.rejected_log = lake.path("bronze_loads", f"{feed}_rejected_files")
 
     def initialized(self, spark: SparkSession) -> bool:
-        return table_exists(spark, self.schema_table)
+        return folder_exists(spark, self.schema_table)
 
     def schema(self, spark: SparkSession) -> T.StructType:
         """The bronze schema, fixed when the table was created."""
@@ -69,7 +69,7 @@ class FeedLoad:
     def bronze(self, spark: SparkSession) -> DataFrame:
         """The rows of all files that were read whole."""
         rows = self.stored(spark)
-        if table_exists(spark, self.rejected_log):
+        if folder_exists(spark, self.rejected_log):
             partly = (spark.read.parquet(self.rejected_log).where(F.col("reason") == NOT_READABLE)
                       .select(F.col("path").alias(SOURCE_FILE), F.col("batch").alias(BATCH_COLUMN)))
             rows = rows.join(partly, [SOURCE_FILE, BATCH_COLUMN], "left_anti")
@@ -77,12 +77,12 @@ class FeedLoad:
 
     def rejected(self, spark: SparkSession) -> int:
         """Rows and values not loaded so far; an unreadable file counts as one until it is repaired."""
-        if not table_exists(spark, self.rejected_log):
+        if not folder_exists(spark, self.rejected_log):
             return 0
         log = spark.read.parquet(self.rejected_log)
         values = F.col("reason") == "values_not_convertible"
         failed = log.where(~values).dropDuplicates(["path"])
-        if table_exists(spark, self.loaded_log):
+        if folder_exists(spark, self.loaded_log):
             failed = failed.join(spark.read.parquet(self.loaded_log).select("path"), "path", "left_anti")
         standing = log.where(values).unionByName(failed)
         return standing.agg(F.sum(F.coalesce("rows", F.lit(1)))).first()[0] or 0
@@ -128,7 +128,7 @@ def load_feed(spark: SparkSession, lake: Lake, feed: str, prefix: str,
         return {"feed": feed, "rows_loaded": 0, "rows_rejected": 0}
     target = load.schema(spark)
 
-    if table_exists(spark, load.loaded_log):
+    if folder_exists(spark, load.loaded_log):
         files = files.join(spark.read.parquet(load.loaded_log).select("path"), "path", "left_anti")
     if files.limit(1).count() == 0:
         return {"feed": feed, "rows_loaded": 0, "rows_rejected": 0}

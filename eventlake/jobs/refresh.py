@@ -17,7 +17,7 @@ from eventlake.jobs import silver as silver_jobs
 from eventlake.operators.dedup import earliest_copy
 from eventlake.plans import refresh, reports, silver
 from eventlake.session import Lake, ensure_checkpoint_dir
-from eventlake.sinks.tables import append_table, replace_table, table_exists
+from eventlake.sinks.tables import append_table, read_stored, replace_table, table_exists
 from eventlake.sources.tables import event_list, raw_events
 
 DEFAULT_CUTOFF = dt.datetime(2026, 9, 15)
@@ -80,12 +80,12 @@ def fact_events_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = lake.path("silver", "fact_events")
     if not table_exists(spark, path):
         silver_jobs.gold_events(spark, tables_dir)
-        return spark.read.parquet(path)
+        return read_stored(spark, path)
     lst = event_list(spark, tables_dir)
     source = silver.fact_events(raw_events(spark, tables_dir).where(F.col("uuid").isNotNull()), lst)
-    inserted = _apply(spark, lake, path, refresh.merge_new_rows(source, spark.read.parquet(path)), "merge")
+    inserted = _apply(spark, lake, path, refresh.merge_new_rows(source, read_stored(spark, path)), "merge")
     types = replace_table(silver.dim_event_types(lst), lake.path("silver", "dim_event_types"))
-    silver_jobs.define_views(spark, tables_dir, spark.read.parquet(path), types)
+    silver_jobs.define_views(spark, tables_dir, read_stored(spark, path), types)
     return inserted
 
 
@@ -144,8 +144,8 @@ def user_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = lake.path("silver", "user_profiles")
     incoming = reports.latest_user_state(raw_events(spark, tables_dir))
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = read_stored(spark, path)
     else:
         stored = spark.createDataFrame([], incoming.schema)
-    merged = _materialize(upsert_profiles(stored.select(*incoming.columns), incoming))
+    merged = upsert_profiles(stored.select(*incoming.columns), incoming)
     return replace_table(merged, path).select(*PROFILE_COLUMNS)
