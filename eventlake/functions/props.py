@@ -55,6 +55,27 @@ def prop_string(doc, key: str) -> Column:
     return F.try_variant_get(_col(doc), key_path(key), "string")
 
 
+def is_number(type_name) -> Column:
+    """Whether a type name, as :func:`prop_type` gives it, is that of a JSON number."""
+    t = _col(type_name)
+    return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+
+
+def value_kind(value) -> Column:
+    """'integer' (no fractional part), 'fraction', 'string', 'boolean', 'object', 'array' or 'null'."""
+    v = _col(value)
+    t = F.schema_of_variant(v)
+    as_double = F.try_variant_get(v, "$", "double")
+    return (F.when(F.is_variant_null(v), F.lit("null"))
+            .when(is_number(t) & (as_double % 1 == 0), F.lit("integer"))
+            .when(is_number(t), F.lit("fraction"))
+            .when(t == "STRING", F.lit("string"))
+            .when(t == "BOOLEAN", F.lit("boolean"))
+            .when(t.startswith("OBJECT"), F.lit("object"))
+            .when(t.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lower(t)))
+
+
 def prop_integer(doc, key: str) -> Column:
     """A top-level value as an integer.
 

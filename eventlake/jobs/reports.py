@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.plans import reports
-from eventlake.sources.tables import raw_events, read_table
+from eventlake.jobs.silver import build_all
+from eventlake.plans import marketing, monitoring, reports
+from eventlake.session import Lake
+from eventlake.sinks.tables import replace_table
+from eventlake.sources.tables import event_list, raw_events, read_table
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,3 +163,25 @@ def device_sessions_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_key_census_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.property_key_census_by_day(raw_events(spark, tables_dir))
+
+
+def referrer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marketing.referrer_revenue(raw_events(spark, tables_dir))
+
+
+def cohort_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every cohort; cohorts whose definition can't be used are stored with the reason."""
+    rules = marketing.cohort_rules(read_table(spark, tables_dir, "cohorts"))
+    unusable = rules.where("reason IS NOT NULL").select("cohort_id", "name", "definition", "reason")
+    replace_table(unusable, Lake(spark, tables_dir).path("reports", "unusable_cohorts"))
+    return marketing.cohort_members(raw_events(spark, tables_dir), rules)
+
+
+def silver_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the silver tables and check every key link between them."""
+    raw, types = raw_events(spark, tables_dir), event_list(spark, tables_dir)
+    return monitoring.key_audit(build_all(spark, tables_dir, raw, types, "silver"))
+
+
+def property_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.property_value_drift(raw_events(spark, tables_dir))

@@ -20,7 +20,7 @@ from eventlake.session import checkpointed
 _BUCKET = "_bucket"
 
 
-def _time_bucket(ts: str, bucket: str) -> Column:
+def time_bucket(ts: str, bucket: str) -> Column:
     """Calendar bucket index of a wall-clock time: days (or hours) since 1970-01-01.
 
     Built from the date and hour fields, so it does not depend on the session
@@ -45,7 +45,7 @@ def sessionize_by_gap(events: DataFrame, key: str, ts: str, tie: str,
     key or time must be removed by the caller.
     """
     keys = [key, _BUCKET]
-    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
+    df = checkpointed(events.withColumn(_BUCKET, time_bucket(ts, bucket)))
     in_bucket = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
 
     # Previous time: inside the bucket from the window, across the border from
@@ -90,7 +90,7 @@ def change_points(events: DataFrame, key: str, ts: str, tie: str, value: str,
     the ``ts`` of the key's following change point (NULL for the last).
     """
     keys = [key, _BUCKET]
-    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
+    df = checkpointed(events.withColumn(_BUCKET, time_bucket(ts, bucket)))
     in_bucket = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
     order = F.struct(F.col(ts), F.col(tie))
     bucket_last = (df.groupBy(*keys)
@@ -122,7 +122,7 @@ def next_in_order(events: DataFrame, keys: Sequence[str], ts: str, ties: Sequenc
     keys = list(keys)
     kb = keys + [_BUCKET]
     order = [F.col(ts), *[F.col(t) for t in ties]]
-    df = checkpointed(events.withColumn(_BUCKET, _time_bucket(ts, bucket)))
+    df = checkpointed(events.withColumn(_BUCKET, time_bucket(ts, bucket)))
     w = Window.partitionBy(*kb).orderBy(*order)
     firsts = (df.groupBy(*kb)
               .agg(F.min_by(F.struct(F.col(value).alias("v")),

@@ -7,10 +7,10 @@ columns they need through that step so the Parquet scan stays pruned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.props import parse_doc, prop_kind, prop_string
+from eventlake.functions.props import parse_doc, prop_kind, prop_string, value_kind
 from eventlake.operators.dedup import dedup_events
 from eventlake.operators.rolling import active_counts, coverage_deltas
 from eventlake.operators.sessionize import change_points, next_in_order, sessionize_by_gap
@@ -50,6 +50,17 @@ def _page_views(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type") == PAGE_VIEWED)
 
 
+def page_views_once(raw: DataFrame, name: str, value: Column, columns: list[str]) -> DataFrame:
+    """Each page view once: ``columns``, and ``value`` of its properties as ``name``.
+
+    The value is read where events are scanned, so the properties themselves aren't shuffled.
+    """
+    viewed = F.col("event_type") == PAGE_VIEWED
+    others = [c for c in columns if c != "uuid"]
+    read = raw.select("uuid", "server_upload_time", *others, viewed.alias("_viewed"), F.when(viewed, value).alias(name))
+    return dedup_events(read, [*columns, "_viewed", name]).where("_viewed").drop("_viewed")
+
+
 def page_path(doc_col: str = "event_properties"):
     return prop_string(parse_doc(doc_col), PAGE_PATH_KEY)
 
@@ -172,19 +183,7 @@ def property_value_types(raw: DataFrame) -> DataFrame:
     """Per top-level event-property key, the kinds of JSON values seen and how often:
     'integer' (no fractional part), 'fraction', 'string', 'boolean', 'object',
     'array' or 'null'. A drift monitor next to the key census."""
-    v = F.col("_value")
-    t = F.schema_of_variant(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    numeric = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
-    kind = (F.when(F.is_variant_null(v), F.lit("null"))
-            .when(numeric & (as_double == F.floor(as_double)), F.lit("integer"))
-            .when(numeric, F.lit("fraction"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lower(t)))
-    return (_property_entries(raw).groupBy("prop_key", kind.alias("value_kind"))
+    return (_property_entries(raw).groupBy("prop_key", value_kind("_value").alias("value_kind"))
             .agg(F.count("*").alias("row_count")))
 
 
@@ -331,10 +330,11 @@ def latest_user_state(raw: DataFrame) -> DataFrame:
 
 
 def user_plan_history(raw: DataFrame) -> DataFrame:
-    ev = dedup_events(raw, ["uuid", "user_id", "event_time", "user_properties"])
-    ev = ev.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id", "event_time", "uuid",
-        prop_string(parse_doc("user_properties"), "plan").alias("plan"))
+    # The plan is read where events are scanned, so that only it is shuffled.
+    read = raw.select("uuid", "server_upload_time", "user_id", "event_time",
+                      prop_string(parse_doc("user_properties"), "plan").alias("plan"))
+    ev = dedup_events(read, ["uuid", "user_id", "event_time", "plan"]).where(
+        F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     changes = change_points(ev, "user_id", "event_time", "uuid", "plan")
     return changes.select("user_id", F.col("event_time").alias("valid_from"),
                           F.col("_next_change").alias("valid_to"), "plan")
@@ -412,10 +412,8 @@ def page_transitions(raw: DataFrame) -> DataFrame:
     The following view of each view comes from a bucketed scan, so one very
     long session is split by hour across tasks instead of sorted in one.
     """
-    ev = dedup_events(raw, ["uuid", "device_id", "session_id", "event_type", "event_time",
-                            "event_id", "event_properties"])
-    views = _page_views(ev).where(~F.col("session_id").eqNullSafe(-1)).select(
-        "uuid", "device_id", "session_id", "event_time", "event_id", page_path().alias("path"))
+    views = page_views_once(raw, "path", page_path(), ["uuid", "device_id", "session_id", "event_time", "event_id"])
+    views = views.where(~F.col("session_id").eqNullSafe(-1))
     pairs = next_in_order(views, ["device_id", "session_id"], "event_time", ["event_id", "uuid"],
                           "path").select(F.col("path").alias("from_path"), F.col("_next").alias("to_path"))
     return (pairs.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull())
@@ -425,9 +423,7 @@ def page_transitions(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- pages and attribution
 
 def _path_views(raw: DataFrame) -> DataFrame:
-    ev = dedup_events(raw, ["event_time", "event_type", "event_properties"])
-    return _page_views(ev).select("event_time", page_path().alias("page_path")).where(
-        F.col("page_path").isNotNull())
+    return page_views_once(raw, "page_path", page_path(), ["event_time"]).where(F.col("page_path").isNotNull())
 
 
 def top_pages_daily(raw: DataFrame, top: int = 10, salts: int = 64) -> DataFrame:
@@ -460,10 +456,8 @@ def approx_top_pages(raw: DataFrame, top: int = 10) -> DataFrame:
 
 
 def referrer_attribution(raw: DataFrame) -> DataFrame:
-    ev = dedup_events(raw, ["event_type", "event_properties", "user_id"])
-    views = _page_views(ev).select(
-        prop_string(parse_doc("event_properties"), REFERRING_DOMAIN_KEY).alias("referring_domain"),
-        "user_id")
+    domain = prop_string(parse_doc("event_properties"), REFERRING_DOMAIN_KEY)
+    views = page_views_once(raw, "referring_domain", domain, ["user_id"])
     return views.groupBy("referring_domain").agg(F.count("*").alias("views"),
                                                  F.countDistinct("user_id").alias("users"))
 
