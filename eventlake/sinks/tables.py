@@ -115,6 +115,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(versions(spark, path))
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete one file that the calling job has written itself."""
+    files, file = _folder(spark, path)
+    files.delete(file, False)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds plain Parquet files, as streams write them."""
     try:
