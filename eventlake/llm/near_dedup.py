@@ -2,13 +2,12 @@
 
 A document is the set of its word shingles. Several independent orders sort all
 signatures, so similar documents share long label prefixes and stand close
-together. The next neighbours in every order that share at least ``min_depth``
-label entries are compared first and make groups. Their number grows with the
-documents, not with their pairs.
+together. Every document is first compared with the next neighbours that share at
+least ``min_depth`` label entries, and with the most typical documents that do. The
+number of these pairs grows with the documents, and they make groups.
 
-Documents that share such a prefix with another group are then compared with the
-most typical members of the largest one. Those that are still apart are joined on
-their rarest shingles. This finds every pair among them, however many are alike.
+Documents that share such a prefix with another group are then joined on their
+rarest shingles. This finds every pair among them, however many are alike.
 
 Candidates are confirmed on the full sets. Documents with equal sets are one
 node throughout, however many there are.
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.textarrays import LOWER, Words, chunks, mixed
@@ -173,26 +172,24 @@ def prefixes(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFr
     return nodes.select("key", "component", F.explode(starts).alias("prefix"))
 
 
-def typical_pairs(nodes: DataFrame, trees: int, depth: int, min_depth: int, count: int) -> DataFrame:
-    """Candidate pairs (a, b): nodes with the ``count`` most typical members of a component that they are not in.
+def typical_pairs(nodes: DataFrame, trees: int, depth: int, min_depth: int, count: int, threshold: int) -> DataFrame:
+    """Candidate pairs (a, b): every node with the ``count`` most typical ones that it shares a prefix with.
 
-    A node is paired with the component that has most members at a prefix it shares. A
-    member is the more typical, the more nodes share its prefixes. Most nodes at the edge of
-    a large component are like one of its typical members, so few are left to compare with all.
+    A node is the more typical, the more nodes share its prefixes; copies of one text share
+    most with the text itself. Nodes that are alike at all are mostly like the same typical
+    ones, so few are left to compare with all others.
     """
-    rows = checkpointed(prefixes(nodes, trees, depth, min_depth))
-    sizes = rows.groupBy("prefix", "component").agg(F.count("*").alias("n"))
-    crowds = (sizes.groupBy("prefix").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                          F.sum("n").alias("n"), F.count("*").alias("components")).where("n > 1"))
-    crowds = checkpointed(crowds)
-    rank = Window.partitionBy("component").orderBy(F.desc("shared"), "key")
-    typical = (rows.join(crowds, "prefix").groupBy("key", "component").agg(F.sum("n").alias("shared"))
-               .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= count)
-               .select(F.col("component").alias("largest"), F.col("key").alias("typical")))
-    outside = (rows.join(crowds.where("components > 1"), "prefix").where(F.col("component") != F.col("largest"))
-               .select("key", "largest").distinct())
-    return (outside.join(typical, "largest")
-            .select(F.least("key", "typical").alias("a"), F.greatest("key", "typical").alias("b")).distinct())
+    rows = prefixes(nodes, trees, depth, min_depth).drop("component")
+    crowds = rows.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(crowds, "prefix").groupBy("key").agg(F.sum("n").alias("shared"))
+    known = nodes.select("key", "n_shingles").join(shared, "key").select("key", F.struct("shared", "key", "n_shingles").alias("one"))
+    ranked = rows.join(known, "key")
+    typical = ranked.groupBy("prefix").agg(F.max("one").alias("other"), F.count("*").alias("n")).where("n > 1")
+    fits = 100 * F.least("one.n_shingles", "other.n_shingles") >= threshold * F.greatest("one.n_shingles", "other.n_shingles")
+    best = (ranked.join(typical.select("prefix", "other"), "prefix").where((F.col("key") != F.col("other.key")) & fits)
+            .groupBy("key").agg(F.slice(F.sort_array(F.collect_set("other"), False), 1, count).alias("others")))
+    return (best.select("key", F.explode("others.key").alias("typical"))
+            .select(F.least("key", "typical").alias("a"), F.greatest("key", "typical").alias("b")))
 
 
 def apart(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
@@ -255,7 +252,7 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
                 trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 3,
-                typical: int = 4) -> DataFrame:
+                typical: int = 3) -> DataFrame:
     """Every row's key, set size, group and whether it is the one that stays.
 
     Texts are lower-cased (A to Z) and split at ASCII white space. Two documents
@@ -277,12 +274,10 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     pairs = checkpointed(neighbours(current, trees, depth, min_depth, reach, threshold))
     close = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
-    links = checkpointed(confirmed(likeliest(pairs, 4), sets, threshold))
-    close = current.drop("component").join(close, "key", "left_semi")
-    current = checkpointed(_grouped(close, links))
-    more = checkpointed(typical_pairs(current, trees, depth, min_depth, typical))
-    links = checkpointed(links.unionByName(confirmed(more, sets, threshold)))
-    current = _grouped(close, links)
+    alike = current.join(close, "key", "left_semi")
+    likely = likeliest(pairs, 4).unionByName(typical_pairs(alike, trees, depth, min_depth, typical, threshold)).distinct()
+    links = checkpointed(confirmed(likely, sets, threshold))
+    current = checkpointed(_grouped(alike.drop("component"), links))
     rest = checkpointed(rare_pairs(checkpointed(apart(current, trees, depth, min_depth)), sets, threshold))
     links = links.unionByName(confirmed(rest, sets, threshold))
     groups = checkpointed(connected_components(links, "a", "b"))

@@ -106,6 +106,26 @@ def test_near_pairs_are_found_among_many_alike(spark):
     assert {r.doc_id: r.component_id for r in groups} == {i: i % half if i % 5 == 0 else i for i in range(2 * half)}
 
 
+def test_candidates_grow_with_a_group_not_with_its_pairs(spark, monkeypatch):
+    """A made-up text and copies of it with 2 or 3 percent of the words changed, in a group of n and one of 2 n."""
+    found = []
+    join = near_dedup.rare_pairs
+
+    def counted(*args):
+        pairs = near_dedup.checkpointed(join(*args))
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "rare_pairs", counted)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    copies = [" ".join(f"x{rng.randrange(10**9)}" if rng.random() < rng.choice([0.02, 0.03]) else w for w in base)
+              for _ in range(800)]
+    for n in (400, 800):
+        near_dedup.near_groups(spark.createDataFrame(list(enumerate([" ".join(base), *copies[:n]])), "doc_id long, text string")).count()
+    assert found[1] <= 2.5 * found[0] + 50, found
+
+
 def test_exact_groups(odd_docs, texts):
     rows = exact_dedup.exact_groups(odd_docs, fan_in=2).collect()
     for r in rows:
