@@ -11,7 +11,7 @@ from eventlake.session import checkpointed
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every linked node with the least node of its component: (node, component).
 
-    Alternates two steps until nothing changes: each node's larger neighbours
+    Alternates two steps until only stars are left: each node's larger neighbours
     are linked to its least neighbour, then each node and its smaller neighbours
     are. Chains halve with every round, so the number of rounds grows with the
     logarithm of the longest one. Node values need an order; NULL ends are
@@ -20,8 +20,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") != F.col("v")))
              .distinct())
-    edges, before = checkpointed(edges), None
-    while True:
+    edges = checkpointed(edges)
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         edges = (both.where(F.col("v") > F.col("u")).join(least, "u")
@@ -30,11 +30,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = (edges.join(least, "u").select("m", F.explode(F.array("u", "v")).alias("u"))
                  .where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct())
         edges = checkpointed(edges)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        before = state
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one link, and none is the smaller end of another."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("least")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("least")))))
+    return (ends.groupBy("col.node").agg((F.sum("col.links") + F.max("col.least")).alias("n"), F.max("col.links").alias("larger"))
+            .where("larger = 1 AND n > 1").isEmpty())
 
 
 def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
