@@ -166,10 +166,10 @@ def likeliest(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def prefixes(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame:
-    """(key, component, prefix): the start of every node's label in each tree."""
+    """Every node once a tree, with ``prefix``, the start of its label there, in place of all labels."""
     starts = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
                          lambda t: F.xxhash64(t, F.col("labels").substr(t * (2 * depth) + 1, F.lit(2 * min_depth))))
-    return nodes.select("key", "component", F.explode(starts).alias("prefix"))
+    return nodes.select(*(c for c in nodes.columns if c != "labels"), F.explode(starts).alias("prefix"))
 
 
 def typical_pairs(nodes: DataFrame, trees: int, depth: int, min_depth: int, count: int, threshold: int) -> DataFrame:
@@ -179,14 +179,15 @@ def typical_pairs(nodes: DataFrame, trees: int, depth: int, min_depth: int, coun
     most with the text itself. Nodes that are alike at all are mostly like the same typical
     ones, so few are left to compare with all others.
     """
-    rows = prefixes(nodes, trees, depth, min_depth).drop("component")
+    rows = prefixes(nodes.select("key", "n_shingles", "labels"), trees, depth, min_depth)
     crowds = rows.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(crowds, "prefix").groupBy("key").agg(F.sum("n").alias("shared"))
-    known = nodes.select("key", "n_shingles").join(shared, "key").select("key", F.struct("shared", "key", "n_shingles").alias("one"))
-    ranked = rows.join(known, "key")
-    typical = ranked.groupBy("prefix").agg(F.max("one").alias("other"), F.count("*").alias("n")).where("n > 1")
+    # A node has one prefix a tree, so its list is short.
+    ranked = (rows.join(crowds, "prefix").groupBy("key", "n_shingles")
+              .agg(F.sum("n").alias("shared"), F.collect_list("prefix").alias("prefixes"))
+              .select("key", F.struct("shared", "key", "n_shingles").alias("one"), F.explode("prefixes").alias("prefix")))
+    typical = ranked.groupBy("prefix").agg(F.max("one").alias("other"))
     fits = 100 * F.least("one.n_shingles", "other.n_shingles") >= threshold * F.greatest("one.n_shingles", "other.n_shingles")
-    best = (ranked.join(typical.select("prefix", "other"), "prefix").where((F.col("key") != F.col("other.key")) & fits)
+    best = (ranked.join(typical, "prefix").where((F.col("key") != F.col("other.key")) & fits)
             .groupBy("key").agg(F.slice(F.sort_array(F.collect_set("other"), False), 1, count).alias("others")))
     return (best.select("key", F.explode("others.key").alias("typical"))
             .select(F.least("key", "typical").alias("a"), F.greatest("key", "typical").alias("b")))
@@ -244,12 +245,6 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` with the component that each is in over ``links``."""
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
-    return nodes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-
-
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,
                 trees: int = 32, depth: int = 6, min_depth: int = 4, reach: int = 3,
                 typical: int = 3) -> DataFrame:
@@ -276,10 +271,13 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     sets = checkpointed(shingle_sets(rows.join(close, "key", "left_semi"), shingle))
     alike = current.join(close, "key", "left_semi")
     likely = likeliest(pairs, 4).unionByName(typical_pairs(alike, trees, depth, min_depth, typical, threshold)).distinct()
-    links = checkpointed(confirmed(likely, sets, threshold))
-    current = checkpointed(_grouped(alike.drop("component"), links))
+    groups = checkpointed(connected_components(confirmed(likely, sets, threshold), "a", "b"))
+    known = groups.select(F.col("node").alias("key"), "component")
+    current = checkpointed(alike.drop("component").join(known, "key", "left")
+                           .withColumn("component", F.coalesce("component", "key")))
     rest = checkpointed(rare_pairs(checkpointed(apart(current, trees, depth, min_depth)), sets, threshold))
-    links = links.unionByName(confirmed(rest, sets, threshold))
+    # The groups so far stand for their links.
+    links = groups.toDF("a", "b").unionByName(confirmed(rest, sets, threshold))
     groups = checkpointed(connected_components(links, "a", "b"))
 
     named = (nodes.select("digest", F.col("key").alias("node")).join(groups, "node", "left")
