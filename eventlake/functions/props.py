@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _END = "~end~"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# What comes before a number, with strings as a whole, and the number.
+_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Only such numbers can be written in another way than a VARIANT prints them.
+_REWRITTEN = r"[0-9][.eE]|-0|[0-9]{19}"
 
 
 def _col(c) -> Column:
@@ -55,6 +59,20 @@ def prop_string(doc, key: str) -> Column:
     return F.try_variant_get(_col(doc), key_path(key), "string")
 
 
+def parse_texts(text) -> Column:
+    """A JSON text column parsed for :func:`prop_text`."""
+    text = _col(text)
+    quoted = F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _NUMBER, r'$1"$2"'))
+    return F.struct(parse_doc(text).alias("doc"), F.try_parse_json(quoted).alias("quoted"))
+
+
+def prop_text(parsed: Column, key: str) -> Column:
+    """As :func:`prop_string`, with a number exactly as it is written, such as ``1.50`` or ``1e3``."""
+    doc = parsed["doc"]
+    written = F.when(is_number(prop_type(doc, key)), prop_string(parsed["quoted"], key))
+    return F.coalesce(written, prop_string(doc, key))
+
+
 def is_number(type_name) -> Column:
     """Whether a type name, as :func:`prop_type` gives it, is that of a JSON number."""
     t = _col(type_name)

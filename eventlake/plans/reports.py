@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.props import parse_doc, prop_kind, prop_string, value_kind
+from eventlake.functions.props import parse_doc, parse_texts, prop_kind, prop_string, prop_text, value_kind
 from eventlake.operators.dedup import dedup_events
 from eventlake.operators.rolling import active_counts, coverage_deltas
 from eventlake.operators.sessionize import change_points, next_in_order, sessionize_by_gap
@@ -303,12 +303,12 @@ def utm_first_touch(raw: DataFrame) -> DataFrame:
     first = (raw.where(F.col("user_id").isNotNull())
              .groupBy("user_id")
              .agg(F.min_by(F.struct("event_time", "user_properties"), order).alias("_first")))
-    doc = parse_doc(F.col("_first.user_properties"))
+    doc = parse_texts("_first.user_properties")
     return first.select(
         "user_id", F.col("_first.event_time").alias("first_seen"),
-        prop_string(doc, "initial_utm_source").alias("utm_source"),
-        prop_string(doc, "initial_utm_medium").alias("utm_medium"),
-        prop_string(doc, "initial_utm_campaign").alias("utm_campaign"))
+        prop_text(doc, "initial_utm_source").alias("utm_source"),
+        prop_text(doc, "initial_utm_medium").alias("utm_medium"),
+        prop_text(doc, "initial_utm_campaign").alias("utm_campaign"))
 
 
 def latest_user_state(raw: DataFrame) -> DataFrame:
@@ -320,10 +320,10 @@ def latest_user_state(raw: DataFrame) -> DataFrame:
                        "platform", "country", "city")
     latest = (raw.where(F.col("user_id").isNotNull()).groupBy("user_id")
               .agg(F.max_by(payload, order).alias("_l")))
-    doc = parse_doc(F.col("_l.user_properties"))
+    doc = parse_texts("_l.user_properties")
     return latest.select(
         "user_id", F.col("_l.event_time").alias("last_seen"),
-        prop_string(doc, "plan").alias("plan"), prop_string(doc, "locale").alias("locale"),
+        prop_text(doc, "plan").alias("plan"), prop_text(doc, "locale").alias("locale"),
         F.col("_l.platform").alias("platform"), F.col("_l.country").alias("country"),
         F.col("_l.city").alias("city"),
         F.col("_l.server_upload_time").alias("_upload"), F.col("_l.uuid").alias("_uuid"))
@@ -332,7 +332,7 @@ def latest_user_state(raw: DataFrame) -> DataFrame:
 def user_plan_history(raw: DataFrame) -> DataFrame:
     # The plan is read where events are scanned, so that only it is shuffled.
     read = raw.select("uuid", "server_upload_time", "user_id", "event_time",
-                      prop_string(parse_doc("user_properties"), "plan").alias("plan"))
+                      prop_text(parse_texts("user_properties"), "plan").alias("plan"))
     ev = dedup_events(read, ["uuid", "user_id", "event_time", "plan"]).where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     changes = change_points(ev, "user_id", "event_time", "uuid", "plan")

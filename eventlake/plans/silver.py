@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.keys import hash_key, md5_digest
-from eventlake.functions.props import parse_doc, prop_integer, prop_string
+from eventlake.functions.props import parse_doc, parse_texts, prop_integer, prop_string, prop_text
 
 # Event-property keys flattened into columns, as (column, JSON key, kind).
 EVENT_PROPERTY_KEYS = [
@@ -111,8 +111,8 @@ def event_properties_distinct(raw: DataFrame) -> DataFrame:
 def user_properties_flat(raw: DataFrame) -> DataFrame:
     """Seven attribution keys of each raw row's user properties, keyed by ``up_id``."""
     parsed = raw.select(hash_key("user_properties").alias("up_id"),
-                        parse_doc("user_properties").alias("_doc"))
-    return parsed.select("up_id", *[prop_string("_doc", k).alias(k) for k in USER_PROPERTY_KEYS])
+                        parse_texts("user_properties").alias("_doc"))
+    return parsed.select("up_id", *[prop_text(F.col("_doc"), k).alias(k) for k in USER_PROPERTY_KEYS])
 
 
 def dim_device_family(raw: DataFrame) -> DataFrame:

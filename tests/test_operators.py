@@ -119,3 +119,15 @@ def test_only_a_single_json_value_is_a_document(spark):
             ("", None), ('{"a":1', None)]
     read = spark.createDataFrame(rows, "text string, want string").select("want", prop_string(parse_doc("text"), "a").alias("got"))
     assert all(r.want == r.got for r in read.collect())
+
+
+def test_numbers_keep_their_text(spark):
+    from eventlake.functions.props import parse_texts, prop_text
+
+    rows = [('{"a": 1.50}', "1.50"), ('{"b": {"a": 2.5}, "a":1e3}', "1e3"), ('{"a": 3.0}', "3.0"), ('{"a": -0}', "-0"),
+            ('{"a": 12345678901234567890123456789012345678901234567890}', "12345678901234567890123456789012345678901234567890"),
+            ('{"c": "1.5 \\" 2.50", "a": "3.50"}', "3.50"), ('{"a": 7}', "7"), ('{"a": true, "c": 1.0}', "true"),
+            ('{"a": 01.5}', None), ('{"a": 1.5, "a": 2.50}', None), ('{"a": null, "b": 1.5}', None), ("1.50", None), (None, None),
+            ('{"a": "' + "\\n1.5" * 20_000 + '", "b": 1.50}', "\n1.5" * 20_000)]
+    read = spark.createDataFrame(rows, "text string, want string").select("want", prop_text(parse_texts("text"), "a").alias("got"))
+    assert [r.got for r in read.collect()] == [want for _, want in rows]
