@@ -126,6 +126,22 @@ def test_candidates_grow_with_a_group_not_with_its_pairs(spark, monkeypatch):
     assert found[1] <= 2.5 * found[0] + 50, found
 
 
+def test_merged_runs_keep_one_entry_a_digest(spark):
+    """Runs of several partitions, with one digest in a third of all rows, null keys and equal digests of different checks."""
+    rng = random.Random(5)
+    rows = [(i % 7, bytes([0 if i % 3 == 0 else rng.randrange(40)]), rng.randrange(2), None if i % 11 == 0 else rng.randrange(900), 1)
+            for i in range(3000)] + [(6, b"only null", 0, None, 1)]
+    runs = spark.createDataFrame(rows, "run int, digest binary, check long, keep_id long, group_size int").repartition(7, "run")
+    for keep, best in (("max", max), ("min", min)):
+        want = {}
+        for _, digest, check, key, _ in rows:
+            want.setdefault((digest, check), []).append(key)
+        got = exact_dedup.merge_runs(runs, 7, keep, fan_in=2).collect()
+        assert len(got) == len(want)
+        assert {(bytes(r.digest), r.check): (r.keep_id, r.group_size) for r in got} == {
+            k: (best((x for x in v if x is not None), default=None), len(v)) for k, v in want.items()}
+
+
 def test_exact_groups(odd_docs, texts):
     rows = exact_dedup.exact_groups(odd_docs, fan_in=2).collect()
     for r in rows:
