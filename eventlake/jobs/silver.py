@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.plans import silver
+from eventlake.plans import mart, silver
 from eventlake.session import Lake
 from eventlake.sinks.tables import replace_table, replace_tables
 from eventlake.sources.tables import event_list, raw_events
@@ -126,6 +126,14 @@ def gold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("gold_events")
 
 
+def gold_event_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the reporting mart and store it by event day, so that dashboards read only the days they show."""
+    rows = mart.event_mart(raw_events(spark, tables_dir), event_list(spark, tables_dir))
+    # Rebalancing gives each day few files and splits a day that is too large for one task.
+    by_day = rows.withColumn("event_day", F.to_date("event_time")).hint("rebalance", "event_day")
+    return replace_table(by_day, Lake(spark, tables_dir).path("gold", "event_mart"), ["event_day"]).select(*mart.COLUMNS)
+
+
 def silver_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all thirteen silver tables from bronze; one row count per table."""
     raw, lst = raw_events(spark, tables_dir), event_list(spark, tables_dir)

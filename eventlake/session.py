@@ -103,7 +103,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 
 
@@ -122,7 +122,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     with _SHIP_LOCK:
-        if id(sc) in _SHIPPED:
+        if sc.applicationId in _SHIPPED:
             return
         package = Path(__file__).resolve().parent
         target = Path(tempfile.mkdtemp(prefix="eventlake-pyfiles-")) / "eventlake.zip"
@@ -131,7 +131,7 @@ def ship_package(spark: SparkSession) -> None:
                 if path.is_file() and "__pycache__" not in path.parts:
                     zf.write(path, Path("eventlake") / path.relative_to(package))
         sc.addPyFile(str(target))
-        _SHIPPED.add(id(sc))
+        _SHIPPED.add(sc.applicationId)
 
 
 def checkpointed(df):
