@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.jobs.warehouse import Warehouse
-from eventlake.plans.warehouse import TABLES, model
+from eventlake.jobs.warehouse import Warehouse, _keys
+from eventlake.plans.warehouse import TABLES, matching, model
 from eventlake.sinks.tables import append_table, read_stored, replace_table, version_data, versions
 from tests.conftest import rows_of, tables
 
@@ -89,6 +89,46 @@ def test_erasing_equals_a_build_without_the_user(spark, scratch, source, user):
     assert state(warehouse) == versions_then
 
 
+def made_up_events(spark):
+    """Events of five users, two event types and an anonymous device; every tenth is delivered twice, once by another user."""
+    events = spark.range(220).selectExpr(
+        "concat('e', id % 200) AS uuid", "id AS event_id", "id % 30 AS session_id", "if(id % 2 = 0, 'open', 'close') AS event_type",
+        "timestamp_ntz'2026-09-10' + make_dt_interval(id % 10) AS event_time",
+        "timestamp_ntz'2026-09-10' + make_dt_interval(id % 10) AS server_upload_time",
+        """concat('{"referrer":"r', id % 7, '"}') AS event_properties""", """concat('{"referrer":"u', id % 3, '"}') AS user_properties""",
+        "if(id % 11 = 0, NULL, concat('user', (id + id div 200) % 5)) AS user_id", "concat('device', id % 5) AS device_id",
+        *(f"concat('{c}', id % 6) AS {c}" for c in ("device_family", "device_type", "os_name", "os_version", "city", "country",
+                                                    "region", "ip_address")))
+    return events, spark.createDataFrame([(1, "open"), (2, "close")], "id long, name string")
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 50_000])
+def test_erasing_keeps_the_other_rows_of_a_refreshed_fact(spark, scratch, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("eventlake.jobs.warehouse.BROADCAST_KEYS", broadcast_keys)
+    raw, types = made_up_events(spark)
+    bronze = f"{scratch}/bronze"
+    warehouse = Warehouse(spark, f"{scratch}/silver", "erase_refreshed_test")
+    warehouse.build(raw.where(EARLY), types)
+    warehouse.refresh(replace_table(raw, bronze), types)
+    fact = warehouse.table("fact_events")
+    warehouse.erase(bronze, "user1", types)
+    left = read_stored(spark, bronze)
+    assert 0 < left.count() < raw.count()
+    assert_full_build(warehouse, left, types, but=["fact_events"])
+    erased = raw.exceptAll(left).select(F.col("uuid").alias("event_id")).distinct()
+    others = contents(fact.join(erased, "event_id", "left_anti").select(fact.columns))
+    again = contents(model("fact_events", left, types).join(erased, "event_id", "left_semi").select(fact.columns))
+    assert others and again
+    assert contents(warehouse.table("fact_events")) == others + again
+
+
+def test_rows_are_not_shuffled_to_find_a_users_own(spark):
+    rows = spark.range(1000).withColumn("user_id", F.col("id").cast("string"))
+    found = matching(rows, _keys(rows.where("id < 3").select("user_id")))
+    assert found.count() == 3
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_stay_readable_and_unfinished_writes_dont_count(spark, scratch):
     path = f"{scratch}/numbers"
     first = replace_table(spark.range(3).toDF("n"), path)
