@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.textarrays import SPACE, STEP, Chunk, Words, chunks
 from eventlake.session import checkpointed, ship_package
 
+BLOCK_BYTES = 1 << 21
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -41,38 +42,52 @@ def _parts(order: int) -> list[tuple[str, int, int]]:
     return grams + [(f"context_{k}", order - k, k - 1) for k in range(2, order + 1)]
 
 
+def own_counts(batches: Iterator[pa.RecordBatch], order: int, hash_bits: int) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in the first column, with the slots of its endings and contexts.
+
+    Besides one count per slot, only the n-grams that occur are held. Of several that
+    share a slot, the last one in the first block of texts with any of them is kept.
+    """
+    parts = _parts(order)
+    counts, known = np.zeros(1 << hash_bits, np.int64), np.zeros(1 << hash_bits, bool)
+    kept = [[np.zeros(0, np.int32)] for _ in parts]
+    for batch in batches:
+        for block in chunks(batch.column(0), size=BLOCK_BYTES):
+            fresh = []
+            for chunk in chunks(batch.column(0)[block.rows]):
+                first, _ = chunk.char_grams(order)
+                slots = gram_slots(chunk, first, order, hash_bits)
+                # Sorted together with their places; the last of equal slots stands for them.
+                places = np.sort((slots.astype(np.int64) << 32) | np.arange(len(slots)))
+                last = np.flatnonzero(np.diff(places >> 32, append=-1))
+                found, where = places[last] >> 32, places[last] & 0xFFFFFFFF
+                new = first[where[~known[found]]]
+                fresh.append([gram_slots(chunk, new + offset, length, hash_bits) for _, offset, length in parts])
+                counts[found] += np.diff(last, prepend=-1)
+            columns = [np.concatenate(c)[::-1] for c in zip(*fresh)]
+            slots, at = np.unique(columns[order - 1], return_index=True)
+            known[slots] = True
+            for own, column in zip(kept, columns):
+                own.append(column[at])
+    for i, own in enumerate(kept):
+        kept[i] = np.concatenate(own)
+    by_slot = np.argsort(kept[order - 1])
+    for part in np.array_split(by_slot, len(by_slot) // 100_000 + 1):
+        yield pa.RecordBatch.from_arrays([*(pa.array(column[part]) for column in kept), pa.array(counts[kept[order - 1][part]])],
+                                         [*(name for name, _, _ in parts), "n"])
+
+
 def count_grams(docs: DataFrame, text: str, order: int, hash_bits: int) -> DataFrame:
     """How often each n-gram occurs, with the slots of its endings and contexts.
 
     Every task adds up its own texts first, so what is shuffled are at most
     ``2**hash_bits`` rows a task.
     """
-    parts = _parts(order)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << hash_bits, np.int64)
-        kept = {name: np.zeros(1 << hash_bits, np.int32) for name, _, _ in parts[:-1]}
-        kept[parts[-1][0]] = np.zeros(1 << hash_bits, np.int32)
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                first, _ = chunk.char_grams(order)
-                slots = gram_slots(chunk, first, order, hash_bits)
-                found = np.bincount(slots, minlength=1 << hash_bits)
-                where = np.zeros(1 << hash_bits, np.int32)
-                where[slots] = np.arange(len(slots), dtype=np.int32)
-                new = np.flatnonzero((found > 0) & (counts == 0))
-                for name, offset, length in parts:
-                    kept[name][new] = gram_slots(chunk, first[where[new]] + offset, length, hash_bits)
-                counts += found
-        seen = np.flatnonzero(counts)
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([*(pa.array(kept[name][part]) for name, _, _ in parts),
-                                              pa.array(counts[part])], [*(name for name, _, _ in parts), "n"])
-
-    schema = ", ".join(f"{name} int" for name, _, _ in parts) + ", n long"
-    own = docs.select(F.col(text)).mapInArrow(count, schema)
-    top, *rest = [f"gram_{order}", *(name for name, _, _ in parts if name != f"gram_{order}")]
-    return own.groupBy(top).agg(*(F.min(name).alias(name) for name in rest), F.sum("n").alias("n"))
+    names = [name for name, _, _ in _parts(order)]
+    schema = ", ".join(f"{name} int" for name in names) + ", n long"
+    own = docs.select(F.col(text)).mapInArrow(lambda batches: own_counts(batches, order, hash_bits), schema)
+    top = f"gram_{order}"
+    return own.groupBy(top).agg(*(F.min(name).alias(name) for name in names if name != top), F.sum("n").alias("n"))
 
 
 @dataclass

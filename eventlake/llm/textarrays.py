@@ -3,7 +3,8 @@
 Python steps receive Arrow batches. The helpers here treat the UTF-8 bytes of
 many documents at once, so no Python code runs per word. Work proceeds in
 chunks of about ``CHUNK_BYTES`` (one longer document makes a longer chunk),
-which bounds the memory of a task whatever the batch holds.
+which bounds the memory of a task whatever the batch holds: some steps need
+several hundred bytes for each byte of a chunk.
 
 Hashes are polynomials modulo 2**64 over random byte codes. With prefix sums,
 the hash of any byte span is one subtraction and one multiplication.
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 5
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -107,11 +108,11 @@ class Chunk:
         return first, doc[first]
 
 
-def chunks(texts: pa.Array, read_as: np.ndarray | None = None) -> Iterator[Chunk]:
+def chunks(texts: pa.Array, read_as: np.ndarray | None = None, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """The texts of an Arrow column in order; null reads as empty text.
 
     ``read_as`` is a table of 256 bytes through which the text is read, such as
-    ``LOWER``, which lower-cases A to Z and nothing else.
+    ``LOWER``, which lower-cases A to Z and nothing else. ``size`` is about how many bytes a chunk has.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     n = len(texts)
@@ -121,7 +122,7 @@ def chunks(texts: pa.Array, read_as: np.ndarray | None = None) -> Iterator[Chunk
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     low = 0
     while low < n:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         part = data[offsets[low]: offsets[high]]
         yield Chunk(slice(low, high), part if read_as is None else read_as[part], offsets[low: high + 1] - offsets[low])
         low = high

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -89,6 +90,18 @@ def brute_groups(texts):
     return {d: (len(sets[d]), group[d]) for d in texts}
 
 
+def test_counting_holds_only_the_ngrams_that_occur():
+    texts = ["the same words, the same words", None, "", "abc", "żółw żółw"] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    tables = list(perplexity.own_counts(iter([batch, batch]), 4, 22))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    plain = Counter(t[i: i + 4] for t in 2 * texts if t for i in range(len(t) - 3))
+    assert sorted(n for t in tables for n in t["n"].to_pylist()) == sorted(plain.values())
+    assert peak < 120e6  # 32 MB of counts, and the tables of a chunk's powers
+
+
 def test_near_groups_equal_all_pairs(odd_docs, texts):
     rows = near_dedup.near_groups(odd_docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_groups(texts)
