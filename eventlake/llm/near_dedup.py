@@ -202,13 +202,19 @@ def apart(nodes: DataFrame, trees: int, depth: int, min_depth: int) -> DataFrame
 
 
 def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (key, component) in different components, with every one that meets ``threshold``.
+    """Pairs (a, b) of ``nodes`` (key, component) in different components, with every one that meets ``threshold``."""
+    return rare_meetings(nodes, sets, threshold).distinct()
+
+
+def rare_meetings(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of ``rare_pairs``, each as often as the two sets have one of their first shingles in common.
 
     Two sets of n and m shingles that do so share at least threshold * (n + m) /
     (100 + threshold). With all shingles in one order, the rarest first, their
     first common one has that many at or after it in both sets. So a set is
     listed under its first shingles only, and apart for each size of the other
-    set, in steps of about five percent.
+    set, in steps of about five percent. A list of two sizes matches sets of one with
+    those of the other only, since equal sizes have a list of their own.
     """
     step = math.log(1.05)
     size_class = lambda n: F.floor(F.log(n.cast("double")) / step).cast("int")
@@ -229,7 +235,7 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     lists = (ranked.where(most >= least)
              .select("key", "component", "n", left.cast("int").alias("left"), "shingle", own.alias("own"),
                      F.explode(F.sequence(size_class(least), size_class(most))).alias("other"))
-             .select("key", "component", "n", "left",
+             .select("key", "component", "n", "left", "other",
                      F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list")))
     lists = checkpointed(lists)
     # The largest component of a list isn't compared with itself.
@@ -237,12 +243,14 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
                .groupBy("list").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     side = lambda key: [F.col("key").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in ("component", "n", "left"))]
-    few = lists.join(largest, "list").where(F.col("component") != F.col("largest")).select("list", "largest", *side("a"))
+    few = (lists.join(largest, "list").where(F.col("component") != F.col("largest"))
+           .select(F.xxhash64("list", "other").alias("half"), "largest", *side("a")))
+    facing = lists.select(F.xxhash64("list", own).alias("half"), *side("b"))
     enough = (100 + threshold) * F.least("left_a", "left_b") >= threshold * (F.col("n_a") + F.col("n_b"))
     once = (F.col("component_b") == F.col("largest")) | (F.col("a") < F.col("b"))
-    return (few.join(lists.select("list", *side("b")), "list")
+    return (few.join(facing, "half")
             .where((F.col("component_a") != F.col("component_b")) & enough & once)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = 75, shingle: int = 5,

@@ -119,6 +119,14 @@ def test_near_pairs_are_found_among_many_alike(spark):
     assert {r.doc_id: r.component_id for r in groups} == {i: i % half if i % 5 == 0 else i for i in range(2 * half)}
 
 
+def test_sets_of_one_size_meet_in_one_list_a_shingle(spark):
+    """Two sets of 100 with 90 in common: only the first five of these leave room for 75 percent."""
+    sets = spark.createDataFrame([(k, [*range(90), *range(100 * k + 100, 100 * k + 110)]) for k in (0, 1)],
+                                 "key long, shingles array<long>")
+    nodes = sets.select("key", F.col("key").alias("component"))
+    assert [tuple(r) for r in near_dedup.rare_meetings(nodes, sets, 75).collect()] == [(0, 1)] * 5
+
+
 def test_candidates_grow_with_a_group_not_with_its_pairs(spark, monkeypatch):
     """A made-up text and copies of it with 2 or 3 percent of the words changed, in a group of n and one of 2 n."""
     found = []
